@@ -124,3 +124,43 @@ def python_text(value: Column, missing: str = "") -> Column:
         .when(kind == "number", float_text(F.try_variant_get(value, "$", "double")))
         .otherwise(F.to_json(value))
     )
+
+
+def cents_half_even(x: Column) -> Column:
+    """|x| in whole cents (BIGINT), rounded half-even on its exact binary value.
+
+    Scaling by a power of two is exact, so ``m = |x| * 2^k`` with
+    ``k = 53 - floor(log2 |x|)`` is an integer below 2^55, and ``100 m`` still
+    fits a BIGINT. Shifting right by ``k`` gives the cents and the bits shifted
+    out decide the rounding exactly. Amounts below 0.001 round to 0; amounts
+    from 2^50 are rounded in DOUBLE, where every value is a multiple of 0.25.
+    """
+    ax = F.abs(x)
+    k = (F.lit(53) - F.floor(F.log2(ax))).cast("int")
+    m = (ax * F.pow(F.lit(2.0), k)).cast("bigint")
+    prod = m * F.lit(100).cast("bigint")
+    q = F.call_function("shiftright", prod, k)
+    r = prod - F.call_function("shiftleft", q, k)
+    half = F.call_function("shiftleft", F.lit(1).cast("bigint"), k - 1)
+    rounded = (
+        F.when(r > half, q + 1)
+        .when(r < half, q)
+        .otherwise(q + F.pmod(q, F.lit(2)))
+    )
+    return (
+        F.when(ax < 0.001, F.lit(0).cast("bigint"))
+        .when(ax >= F.lit(float(2**50)), F.bround(ax * 100, 0).cast("bigint"))
+        .otherwise(rounded)
+    )
+
+
+def money_text(x: Column, width: int = 9) -> Column:
+    """``x`` with two decimals (exact half-even), right-aligned to ``width``, never cut."""
+    cents = cents_half_even(x)
+    body = F.concat(
+        F.when(x < 0, "-").otherwise(""),
+        F.floor(cents / 100).cast("bigint").cast("string"),
+        F.lit("."),
+        F.lpad(F.pmod(cents, F.lit(100)).cast("string"), 2, "0"),
+    )
+    return F.format_string(f"%{width}s", body)

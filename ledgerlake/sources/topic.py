@@ -61,10 +61,15 @@ def read_topic(spark: SparkSession, path: str) -> DataFrame:
     return spread(spark.read.schema(TOPIC_SCHEMA).parquet(path))
 
 
-def _stream_base(path: str) -> str:
+def _stream_path(path: str) -> str:
+    """A path the file stream source accepts for a single landed file.
+
+    The source takes a plain path as its partition base path, which must be a
+    folder; a glob that matches just the file avoids that.
+    """
     local = path.replace("file:", "", 1)
     if "://" not in path and os.path.isfile(local):
-        return os.path.dirname(local)
+        return f"{path[:-1]}[{path[-1]}]"
     return path
 
 
@@ -73,16 +78,12 @@ def read_topic_stream(
 ) -> DataFrame:
     """Read the landed topic as a stream, from its first file onwards.
 
-    A single landed file is streamed as well; its folder becomes the base
-    path, so no other file of that folder is picked up.
+    A single landed file is streamed as well, through a glob matching only it.
     """
     reader = spark.readStream.schema(TOPIC_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    base = _stream_base(path)
-    if base != path:
-        reader = reader.option("basePath", base)
-    return reader.parquet(path)
+    return reader.parquet(_stream_path(path))
 
 
 def read_kafka_stream(
@@ -111,3 +112,17 @@ def message_order(df: DataFrame | None = None) -> Column:
 def distinct_messages(df: DataFrame) -> DataFrame:
     """One row per (partition, offset); landed copies are identical rows."""
     return df.dropDuplicates(POSITION)
+
+
+def land_topic(messages: DataFrame, path: str, files: int) -> None:
+    """Land topic messages as ``files`` Parquet files in append-time order.
+
+    This is what a landing job does with a broker's output: the folder then
+    feeds the file stream source, which takes whole files per micro-batch.
+    """
+    (
+        messages.repartitionByRange(files, "timestamp", "partition", "offset")
+        .sortWithinPartitions("timestamp", "partition", "offset")
+        .write.mode("errorifexists")
+        .parquet(path)
+    )
