@@ -183,3 +183,11 @@ def high_value_share_by_category(spark: SparkSession, folder: str) -> DataFrame:
             "revenue_high",
         )
     )
+
+
+# Reference SQL (DuckDB, tables as views) for the stored summary ranking.
+STORED_SUMMARY_BY_REVENUE_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY total_faturado DESC, categoria) AS INTEGER) AS position,
+       categoria, total_faturado, qtd_transacoes, atualizado_em
+FROM category_summary
+"""

@@ -271,3 +271,54 @@ def partition_load(spark: SparkSession, folder: str) -> DataFrame:
         "last_timestamp",
         F.coalesce(F.col("_top") / F.col("messages"), F.lit(0.0)).alias("top_key_share"),
     )
+
+
+# Reference SQL (DuckDB, tables as views) for the topic-layout reports above.
+LANDING_DUPLICATE_ROWS_SQL = """
+WITH variants AS (
+  SELECT "partition", "offset", count(*) AS n
+  FROM sales_topic
+  GROUP BY "partition", "offset", key, value, topic, "timestamp", "timestampType"
+)
+SELECT "partition", "offset", sum(n)::BIGINT AS rows, count(*) = 1 AS identical
+FROM variants
+GROUP BY "partition", "offset"
+HAVING sum(n) > 1
+"""
+
+PARTITION_LOAD_SQL = """
+WITH m AS (SELECT DISTINCT * FROM sales_topic),
+per_key AS (
+  SELECT "partition", key, count(*) AS n FROM m WHERE key IS NOT NULL GROUP BY ALL
+),
+keys AS (
+  SELECT "partition", count(*) AS distinct_keys, max(n) AS top FROM per_key GROUP BY ALL
+)
+SELECT m."partition",
+       count(*)::BIGINT AS messages,
+       coalesce(sum(octet_length(value)), 0)::BIGINT AS value_bytes,
+       count(*) FILTER (WHERE value IS NULL)::BIGINT AS null_values,
+       coalesce(any_value(k.distinct_keys), 0)::BIGINT AS distinct_keys,
+       min("offset") AS min_offset,
+       max("offset") AS max_offset,
+       min("timestamp") AS first_timestamp,
+       max("timestamp") AS last_timestamp,
+       coalesce(any_value(k.top) / count(*), 0.0) AS top_key_share
+FROM m LEFT JOIN keys k ON k."partition" = m."partition"
+GROUP BY m."partition"
+"""
+
+HOT_KEY_SHARE_SQL = """
+WITH m AS (SELECT DISTINCT "partition", "offset", key FROM sales_topic),
+g AS (
+  SELECT key, count(*) AS messages, count(DISTINCT "partition") AS partitions FROM m GROUP BY key
+)
+SELECT CAST(row_number() OVER (ORDER BY messages DESC, key ASC NULLS LAST) AS INTEGER) AS rank,
+       CAST(key AS VARCHAR) AS key,
+       messages,
+       messages / (SELECT count(*) FROM m) AS share,
+       partitions
+FROM g
+ORDER BY messages DESC, g.key ASC NULLS LAST
+LIMIT 20
+"""
