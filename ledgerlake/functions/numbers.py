@@ -26,7 +26,7 @@ _OUTER_SPACE = r"(?U)^\s+|\s+$"
 def numeric_text_value(s: Column) -> Column:
     """DOUBLE value of numeric text, NULL when the text is not a number literal."""
     trimmed = F.regexp_replace(s, _OUTER_SPACE, "")
-    return F.when(
+    return F.when(trimmed.rlike(r"^[+-]?(?i:nan)$"), F.lit(float("nan"))).when(
         trimmed.rlike(NUMERIC_TEXT),
         F.regexp_replace(trimmed, "_", "").try_cast("double"),
     )
@@ -60,50 +60,49 @@ def above(amount: Column, threshold: float) -> Column:
 def float_text(d: Column) -> Column:
     """Shortest round-trip text of a DOUBLE in the dynamic-language style.
 
-    Spark prints doubles in scientific form from 1e7 and below 1e-3; the style
-    here switches only from 1e16 and below 1e-4, with a signed two-digit
-    exponent (``1e-05``, ``1.5e+16``).
+    Plain notation from 1e-4 up to 1e16 with ``.0`` kept, otherwise scientific
+    with a signed two-digit exponent (``1e-05``, ``1.5e+16``). The digits come
+    from 16 significant digits when those read back as the same double, else
+    from 17, with trailing zeros dropped.
     """
-    java = d.cast("string")
-    neg = java.startswith("-")
-    body = F.regexp_replace(java, "^-", "")
-    sign = F.when(neg, "-").otherwise("")
-    mant = F.regexp_extract(body, r"^([0-9])\.([0-9]+)E(-?[0-9]+)$", 1)
-    frac = F.regexp_extract(body, r"^([0-9])\.([0-9]+)E(-?[0-9]+)$", 2)
-    exp = F.regexp_extract(body, r"^([0-9])\.([0-9]+)E(-?[0-9]+)$", 3).try_cast("int")
-    frac = F.when(frac == "0", "").otherwise(frac)
-    digits = F.concat(mant, frac)
-    nfrac = F.length(frac)
-    # Plain notation for exponents 7..15: move the point right.
-    shifted = F.when(
-        nfrac <= exp,
-        F.concat(digits, F.repeat(F.lit("0"), exp - nfrac), F.lit(".0")),
-    ).otherwise(
-        F.concat(
-            F.substring(digits, F.lit(1), exp + 1),
-            F.lit("."),
-            F.substring(digits, exp + 2, F.lit(1 << 20)),
-        )
+    ad = F.abs(d)
+    e16 = F.format_string("%.15E", ad)
+    e17 = F.format_string("%.16E", ad)
+    chosen = F.when(e16.try_cast("double") == ad, e16).otherwise(e17)
+    pattern = r"^([0-9])\.([0-9]+)E([+-][0-9]+)$"
+    lead = F.regexp_extract(chosen, pattern, 1)
+    frac = F.regexp_extract(F.regexp_extract(chosen, pattern, 2), r"^([0-9]*?)0*$", 1)
+    exp = F.regexp_extract(chosen, pattern, 3).try_cast("int")
+    digits = F.concat(lead, frac)
+    ndigits = F.length(digits)
+    int_part = F.when(
+        ndigits <= exp + 1, F.concat(digits, F.repeat(F.lit("0"), exp + 1 - ndigits))
+    ).otherwise(F.substring(digits, F.lit(1), exp + 1))
+    frac_part = F.when(ndigits <= exp + 1, F.lit("0")).otherwise(
+        F.substring(digits, exp + 2, F.lit(1 << 20))
     )
-    # Plain notation for exponent -4: 0.000ddd.
-    small = F.concat(F.lit("0.000"), digits)
-    # Scientific notation: d[.ddd]e±XX.
+    plain_pos = F.concat(int_part, F.lit("."), frac_part)
+    plain_neg = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
     sci = F.concat(
-        mant,
+        lead,
         F.when(frac == "", "").otherwise(F.concat(F.lit("."), frac)),
         F.lit("e"),
         F.when(exp < 0, "-").otherwise("+"),
-        F.lpad(F.abs(exp).cast("string"), 2, "0"),
+        F.format_string("%02d", F.abs(exp)),
     )
+    body = (
+        F.when(ad == 0, F.lit("0.0"))
+        .when((exp >= 0) & (exp < 16), plain_pos)
+        .when((exp < 0) & (exp >= -4), plain_neg)
+        .otherwise(sci)
+    )
+    sign = F.when(d.cast("string").startswith("-"), "-").otherwise("")
     return (
         F.when(d.isNull(), F.lit(None).cast("string"))
         .when(F.isnan(d), "nan")
         .when(d == float("inf"), "inf")
         .when(d == float("-inf"), "-inf")
-        .when(~body.contains("E"), java)
-        .when((exp >= 7) & (exp < 16), F.concat(sign, shifted))
-        .when(exp == -4, F.concat(sign, small))
-        .otherwise(F.concat(sign, sci))
+        .otherwise(F.concat(sign, body))
     )
 
 
