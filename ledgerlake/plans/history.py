@@ -167,6 +167,23 @@ def category_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def with_official_category(df: DataFrame, spark: SparkSession, column: str = "categoria") -> DataFrame:
+    """Replace ``column`` by its official category name, or its canonical form.
+
+    Spellings differing only in case, accents or white space map to the same
+    official name; other values keep their canonical form; NULL stays NULL.
+    """
+    folded = with_canonical(df, column, "_canonical")
+    official = spark.createDataFrame(
+        [(canonical_text(c), c) for c in OFFICIAL_CATEGORIES], "_canonical string, _official string"
+    )
+    return (
+        folded.join(F.broadcast(official), "_canonical", "left")
+        .withColumn(column, F.when(F.col(column).isNotNull(), F.coalesce("_official", "_canonical")))
+        .drop("_canonical", "_official")
+    )
+
+
 def canonical_revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue and count per category after folding spellings onto official names."""
     tx = current_transactions(spark, folder)
@@ -174,15 +191,7 @@ def canonical_revenue_by_category(spark: SparkSession, folder: str) -> DataFrame
         F.coalesce(F.sum("amount"), F.lit(0.0)).alias("revenue"),
         F.count(F.lit(1)).alias("transactions"),
     )
-    folded = with_canonical(per_spelling, "categoria")
-    official = spark.createDataFrame(
-        [(canonical_text(c), c) for c in OFFICIAL_CATEGORIES], "canonical string, official string"
-    )
-    named = folded.join(F.broadcast(official), "canonical", "left").select(
-        F.when(F.col("categoria").isNotNull(), F.coalesce("official", "canonical")).alias("categoria"),
-        "revenue",
-        "transactions",
-    )
+    named = with_official_category(per_spelling, spark)
     return named.groupBy("categoria").agg(
         F.sum("revenue").alias("revenue"), F.sum("transactions").alias("transactions")
     )
