@@ -11,7 +11,7 @@ scientific notation only below 1e-4 or from 1e16, ``True``/``False``/``None``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.json import is_json_integer, json_kind
@@ -57,22 +57,27 @@ def above(amount: Column, threshold: float) -> Column:
     return F.coalesce(~F.isnan(amount) & (amount > F.lit(threshold)), F.lit(False))
 
 
-def float_text(d: Column) -> Column:
-    """Shortest round-trip text of a DOUBLE in the dynamic-language style.
+_SCI = r"^([0-9])\.([0-9]+)E([+-][0-9]+)$"
 
-    Plain notation from 1e-4 up to 1e16 with ``.0`` kept, otherwise scientific
-    with a signed two-digit exponent (``1e-05``, ``1.5e+16``). The digits come
-    from 16 significant digits when those read back as the same double, else
-    from 17, with trailing zeros dropped.
-    """
+
+def _shortest_sci(d: Column) -> Column:
+    """|d| in Java scientific form with 16 significant digits if they read back
+    as the same double, else 17."""
     ad = F.abs(d)
     e16 = F.format_string("%.15E", ad)
-    e17 = F.format_string("%.16E", ad)
-    chosen = F.when(e16.try_cast("double") == ad, e16).otherwise(e17)
-    pattern = r"^([0-9])\.([0-9]+)E([+-][0-9]+)$"
-    lead = F.regexp_extract(chosen, pattern, 1)
-    frac = F.regexp_extract(F.regexp_extract(chosen, pattern, 2), r"^([0-9]*?)0*$", 1)
-    exp = F.regexp_extract(chosen, pattern, 3).try_cast("int")
+    return F.when(e16.try_cast("double") == ad, e16).otherwise(F.format_string("%.16E", ad))
+
+
+def _sci_parts(sci: Column) -> tuple[Column, Column, Column]:
+    """Leading digit, fraction digits without trailing zeros, and exponent."""
+    lead = F.regexp_extract(sci, _SCI, 1)
+    frac = F.regexp_extract(F.regexp_extract(sci, _SCI, 2), r"^([0-9]*?)0*$", 1)
+    exp = F.regexp_extract(sci, _SCI, 3).try_cast("int")
+    return lead, frac, exp
+
+
+def _format_parts(d: Column, lead: Column, frac: Column, exp: Column) -> Column:
+    """Dynamic-language text of ``d`` from its shortest digits and exponent."""
     digits = F.concat(lead, frac)
     ndigits = F.length(digits)
     int_part = F.when(
@@ -91,7 +96,7 @@ def float_text(d: Column) -> Column:
         F.format_string("%02d", F.abs(exp)),
     )
     body = (
-        F.when(ad == 0, F.lit("0.0"))
+        F.when(F.abs(d) == 0, F.lit("0.0"))
         .when((exp >= 0) & (exp < 16), plain_pos)
         .when((exp < 0) & (exp >= -4), plain_neg)
         .otherwise(sci)
@@ -106,6 +111,17 @@ def float_text(d: Column) -> Column:
     )
 
 
+def float_text(d: Column) -> Column:
+    """Shortest round-trip text of a DOUBLE in the dynamic-language style.
+
+    Plain notation from 1e-4 up to 1e16 with ``.0`` kept, otherwise scientific
+    with a signed two-digit exponent (``1e-05``, ``1.5e+16``). The digits come
+    from 16 significant digits when those read back as the same double, else
+    from 17, with trailing zeros dropped.
+    """
+    return _format_parts(d, *_sci_parts(_shortest_sci(d)))
+
+
 def python_text(value: Column, missing: str = "") -> Column:
     """Text of a VARIANT field as an alert stores it.
 
@@ -163,3 +179,55 @@ def money_text(x: Column, width: int = 9) -> Column:
         F.lpad(F.pmod(cents, F.lit(100)).cast("string"), 2, "0"),
     )
     return F.format_string(f"%{width}s", body)
+
+
+_INTEGER_SCHEMAS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
+
+
+def with_python_texts(df: DataFrame, texts: dict[str, tuple[Column, str | None]]) -> DataFrame:
+    """Add one column per entry ``name: (variant, missing)`` holding :func:`python_text`.
+
+    The work is staged over separate projections (type, number, number text,
+    final text) so each step runs once per row and the generated code stays
+    small even for several fields.
+    """
+    names = list(texts)
+    staged = df.withColumns({f"_v_{n}": texts[n][0] for n in names})
+    staged = staged.withColumns({f"_s_{n}": F.schema_of_variant(f"_v_{n}") for n in names})
+    staged = staged.withColumns(
+        {
+            f"_d_{n}": F.when(
+                F.col(f"_s_{n}").startswith("DECIMAL")
+                | F.col(f"_s_{n}").isin("DOUBLE", "FLOAT"),
+                F.try_variant_get(f"_v_{n}", "$", "double"),
+            )
+            for n in names
+        }
+    )
+    staged = staged.withColumns({f"_e_{n}": _shortest_sci(F.col(f"_d_{n}")) for n in names})
+    parts = {}
+    for n in names:
+        lead, frac, exp = _sci_parts(F.col(f"_e_{n}"))
+        parts.update({f"_l_{n}": lead, f"_r_{n}": frac, f"_x_{n}": exp})
+    staged = staged.withColumns(parts)
+    staged = staged.withColumns(
+        {
+            f"_f_{n}": _format_parts(F.col(f"_d_{n}"), F.col(f"_l_{n}"), F.col(f"_r_{n}"), F.col(f"_x_{n}"))
+            for n in names
+        }
+    )
+    out = {}
+    for n in names:
+        v, s = F.col(f"_v_{n}"), F.col(f"_s_{n}")
+        missing = texts[n][1]
+        out[n] = (
+            F.when(v.isNull(), F.lit(missing).cast("string"))
+            .when(s == "STRING", F.try_variant_get(v, "$", "string"))
+            .when(s == "VOID", "None")
+            .when(s == "BOOLEAN", F.when(F.try_variant_get(v, "$", "boolean"), "True").otherwise("False"))
+            .when(s.isin(*_INTEGER_SCHEMAS), F.try_variant_get(v, "$", "bigint").cast("string"))
+            .when(F.col(f"_d_{n}").isNotNull(), F.col(f"_f_{n}"))
+            .otherwise(F.to_json(v))
+        )
+    temps = [f"_{p}_{n}" for n in names for p in "vsdelrxf"]
+    return staged.withColumns(out).drop(*temps)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.json import field, json_kind
-from ledgerlake.functions.numbers import above, lenient_amount, python_text
+from ledgerlake.functions.numbers import above, lenient_amount, python_text, with_python_texts
 from ledgerlake.operators.messages import usable_messages
 
 THRESHOLD = 500.0
@@ -39,35 +39,38 @@ def alert_messages(messages: DataFrame, threshold: float = THRESHOLD) -> DataFra
     """
     usable = usable_messages(
         messages.select("key", "value", "partition", "offset", "timestamp"), repair_utf8=True
-    )
-    staged = usable.withColumns(
+    ).withColumnRenamed("timestamp", "written_at")
+    staged = usable.withColumn("amount", lenient_amount(field(F.col("doc"), "valor_total")))
+    alerting = staged.filter(above(F.col("amount"), threshold))
+    doc = F.col("doc")
+    texts = with_python_texts(
+        alerting,
         {
-            "_amount": lenient_amount(field(F.col("doc"), "valor_total")),
-        }
+            "id_transacao": (field(doc, "id_transacao"), MISSING_ID),
+            "id_cliente": (field(doc, "id_cliente"), ""),
+            "valor_total": (field(doc, "valor_total"), ""),
+            "categoria": (field(doc, "categoria"), ""),
+            "timestamp": (field(doc, "timestamp"), ""),
+        },
     )
-    alerting = staged.filter(above(F.col("_amount"), threshold))
-    doc = F.col("doc")
-    id_text = alert_id_text(doc)
-    return alerting.select(
+    missing_amount = field(doc, "valor_total").isNull()
+    return texts.select(
         "partition",
         "offset",
-        F.col("timestamp").alias("written_at"),
+        "written_at",
         "key",
-        F.concat(F.lit(KEY_PREFIX), id_text).alias("alert_key"),
-        id_text.alias("id_transacao"),
-        python_text(field(doc, "id_cliente")).alias("id_cliente"),
-        python_text(field(doc, "valor_total")).alias("valor_total"),
-        python_text(field(doc, "categoria")).alias("categoria"),
-        python_text(field(doc, "timestamp")).alias("timestamp"),
-        F.col("_amount").alias("amount"),
-        python_text(field(doc, "valor_total"), missing="None").alias("log_amount"),
+        F.concat(F.lit(KEY_PREFIX), F.col("id_transacao")).alias("alert_key"),
+        *ALERT_FIELDS,
+        "amount",
+        F.when(missing_amount, F.lit("None")).otherwise(F.col("valor_total")).alias("log_amount"),
     )
 
 
-def alert_log_lines(alerts: DataFrame) -> DataFrame:
-    """One log line per alert message, replays included."""
+def alert_log_lines(alerts: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """One log line per alert message, replays included, after the ``keep`` columns."""
     return alerts.select(
-        F.format_string("ALERTA salvo em %s (R$ %s)", "alert_key", "log_amount").alias("line")
+        *(keep or []),
+        F.format_string("ALERTA salvo em %s (R$ %s)", "alert_key", "log_amount").alias("line"),
     )
 
 

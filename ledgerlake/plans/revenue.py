@@ -41,6 +41,17 @@ def fresh_summary(history_docs: DataFrame) -> DataFrame:
     return rev.revenue_by_category(groups)
 
 
+def revenue_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Fresh revenue per category from the history store, ranked by revenue, with
+    the report line the refresh job prints for each category."""
+    prepare(spark)
+    history = read_history_docs(spark, table_path(folder, "history_docs"))
+    ranked = rev.ranked_summary(fresh_summary(history))
+    return ranked.select(
+        "position", "categoria", "total_faturado", "qtd_transacoes", rev.report_line().alias("line")
+    )
+
+
 def summary_vs_history_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Stored summary versus a fresh recomputation, category by category."""
     prepare(spark)
