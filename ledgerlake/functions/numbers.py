@@ -57,15 +57,18 @@ def above(amount: Column, threshold: float) -> Column:
     return F.coalesce(~F.isnan(amount) & (amount > F.lit(threshold)), F.lit(False))
 
 
-_SCI = r"^([0-9])\.([0-9]+)E([+-][0-9]+)$"
+_SCI = r"^([0-9])(?:\.([0-9]*))?E([+-][0-9]+)$"
 
 
 def _shortest_sci(d: Column) -> Column:
-    """|d| in Java scientific form with 16 significant digits if they read back
-    as the same double, else 17."""
+    """|d| in scientific form with the fewest significant digits (1 to 17) that
+    read back as the same double; ``coalesce`` stops at the first that does."""
     ad = F.abs(d)
-    e16 = F.format_string("%.15E", ad)
-    return F.when(e16.try_cast("double") == ad, e16).otherwise(F.format_string("%.16E", ad))
+    candidates = []
+    for precision in range(16):
+        text = F.format_string(f"%.{precision}E", ad)
+        candidates.append(F.when(text.try_cast("double") == ad, text))
+    return F.coalesce(*candidates, F.format_string("%.16E", ad))
 
 
 def _sci_parts(sci: Column) -> tuple[Column, Column, Column]:
@@ -115,9 +118,8 @@ def float_text(d: Column) -> Column:
     """Shortest round-trip text of a DOUBLE in the dynamic-language style.
 
     Plain notation from 1e-4 up to 1e16 with ``.0`` kept, otherwise scientific
-    with a signed two-digit exponent (``1e-05``, ``1.5e+16``). The digits come
-    from 16 significant digits when those read back as the same double, else
-    from 17, with trailing zeros dropped.
+    with a signed two-digit exponent (``1e-05``, ``1.5e+16``). The digits are
+    the fewest that read back as the same double.
     """
     return _format_parts(d, *_sci_parts(_shortest_sci(d)))
 

@@ -110,8 +110,20 @@ def message_order(df: DataFrame | None = None) -> Column:
 
 
 def distinct_messages(df: DataFrame) -> DataFrame:
-    """One row per (partition, offset); landed copies are identical rows."""
-    return df.dropDuplicates(POSITION)
+    """One row per (partition, offset); landed copies are identical rows.
+
+    Only the 12-byte positions are shuffled to find the positions landed more
+    than once. Rows at other positions pass through untouched (an anti join
+    that adaptive execution turns into a broadcast when the repeated set is
+    measured small), and only the repeated rows are deduplicated, with a
+    map-side combine, so a position copied very many times costs one row per
+    task in the shuffle.
+    """
+    positions = df.groupBy(*POSITION).agg(F.count(F.lit(1)).alias("_copies"))
+    repeated = positions.filter(F.col("_copies") > 1).select(*POSITION)
+    single = df.join(repeated, POSITION, "left_anti")
+    copies = df.join(repeated, POSITION, "left_semi").dropDuplicates(POSITION)
+    return single.unionByName(copies)
 
 
 def land_topic(messages: DataFrame, path: str, files: int) -> None:
