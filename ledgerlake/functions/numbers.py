@@ -4,9 +4,10 @@ The alert filter reads ``valor_total`` leniently: JSON numbers as they are,
 numeric text after trimming (sign, digits with single underscores between
 them, fraction, exponent, or ``inf``/``infinity``/``nan`` in any case), ``true``
 as 1 and ``false`` as 0, a missing field as 0. Alert fields are stored as the
-text a dynamic language prints for the decoded value: integers in plain
-digits, other numbers as the shortest round-trip decimal with ``.0`` kept and
-scientific notation only below 1e-4 or from 1e16, ``True``/``False``/``None``.
+text a dynamic language prints for the decoded value (:func:`with_python_texts`):
+integers in plain digits, other numbers as the shortest round-trip decimal with
+``.0`` kept and scientific notation only below 1e-4 or from 1e16,
+``True``/``False``/``None``.
 """
 
 from __future__ import annotations
@@ -114,33 +115,19 @@ def _format_parts(d: Column, lead: Column, frac: Column, exp: Column) -> Column:
     )
 
 
-def float_text(d: Column) -> Column:
-    """Shortest round-trip text of a DOUBLE in the dynamic-language style.
+def with_float_text(df: DataFrame, source: str, out: str) -> DataFrame:
+    """Add ``out``: the shortest round-trip text of DOUBLE column ``source``.
 
     Plain notation from 1e-4 up to 1e16 with ``.0`` kept, otherwise scientific
-    with a signed two-digit exponent (``1e-05``, ``1.5e+16``). The digits are
-    the fewest that read back as the same double.
+    with a signed two-digit exponent (``1e-05``, ``1.5e+16``); the digits are
+    the fewest that read back as the same double. Staged over projections so
+    each step runs once per row.
     """
-    return _format_parts(d, *_sci_parts(_shortest_sci(d)))
-
-
-def python_text(value: Column, missing: str = "") -> Column:
-    """Text of a VARIANT field as an alert stores it.
-
-    Strings as sent, integers plain, other numbers via :func:`float_text`,
-    ``None`` for null, ``True``/``False`` for booleans, ``missing`` when the
-    field is absent; objects and arrays as their JSON text.
-    """
-    kind = json_kind(value)
-    return (
-        F.when(value.isNull(), F.lit(missing))
-        .when(kind == "string", F.try_variant_get(value, "$", "string"))
-        .when(kind == "null", "None")
-        .when(kind == "boolean", F.when(F.try_variant_get(value, "$", "boolean"), "True").otherwise("False"))
-        .when(is_json_integer(value), F.try_variant_get(value, "$", "bigint").cast("string"))
-        .when(kind == "number", float_text(F.try_variant_get(value, "$", "double")))
-        .otherwise(F.to_json(value))
-    )
+    staged = df.withColumn("_e", _shortest_sci(F.col(source)))
+    lead, frac, exp = _sci_parts(F.col("_e"))
+    staged = staged.withColumns({"_l": lead, "_r": frac, "_x": exp})
+    text = _format_parts(F.col(source), F.col("_l"), F.col("_r"), F.col("_x"))
+    return staged.withColumn(out, text).drop("_e", "_l", "_r", "_x")
 
 
 def cents_half_even(x: Column) -> Column:
@@ -187,9 +174,11 @@ _INTEGER_SCHEMAS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
 def with_python_texts(df: DataFrame, texts: dict[str, tuple[Column, str | None]]) -> DataFrame:
-    """Add one column per entry ``name: (variant, missing)`` holding :func:`python_text`.
+    """Add one column per entry ``name: (variant, missing)`` with the value's text.
 
-    The work is staged over separate projections (type, number, number text,
+    Strings as sent, integers plain, other numbers as in :func:`with_float_text`,
+    ``None`` for null, ``True``/``False`` for booleans, ``missing`` when the field
+    is absent, objects and arrays as their JSON text. The work is staged over separate projections (type, number, number text,
     final text) so each step runs once per row and the generated code stays
     small even for several fields.
     """

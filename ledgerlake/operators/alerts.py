@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.json import field, json_kind
-from ledgerlake.functions.numbers import above, lenient_amount, python_text, with_python_texts
+from ledgerlake.functions.numbers import above, lenient_amount, with_python_texts
 from ledgerlake.operators.messages import usable_messages
 
 THRESHOLD = 500.0
@@ -24,11 +24,6 @@ MISSING_ID = "desconhecido"
 ALERT_FIELDS = ["id_transacao", "id_cliente", "valor_total", "categoria", "timestamp"]
 
 
-def alert_id_text(doc: Column) -> Column:
-    """Id text of an alert: ``desconhecido`` when missing, ``None`` when null."""
-    return python_text(field(doc, "id_transacao"), missing=MISSING_ID)
-
-
 def alert_messages(messages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Messages that raise an alert, one row per message row given.
 
