@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.operators.ordered import with_previous, with_running_counts
 from ledgerlake.operators.sales import sequence_number
 from ledgerlake.plans.history import current_transactions
 
@@ -69,29 +70,39 @@ def customer_category_affinity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def purchase_gaps_per_customer(spark: SparkSession, folder: str) -> DataFrame:
-    """Gaps between a customer's consecutive purchases: count, min, median, mean, max."""
-    tx = _customers(spark, folder, "event_time").select("id_cliente", "event_time")
-    w = Window.partitionBy("id_cliente").orderBy("event_time")
-    gaps = tx.select(
+    """Gaps between a customer's consecutive purchases: count, min, median, mean, max.
+
+    The previous purchase comes from hour-bucketed windows stitched across
+    buckets, so a very active customer is spread over many tasks. The lower
+    median is read from per-(customer, gap) counts, whose running total is
+    taken over distinct gap values only.
+    """
+    tx = _customers(spark, folder, "event_time").select("id_cliente", "event_time", "id_transacao")
+    with_prev = with_previous(tx, ["id_cliente"], "event_time", ["id_transacao"], "event_time", "_prev")
+    gaps = with_prev.select(
         "id_cliente",
-        (
-            (F.unix_micros("event_time") - F.unix_micros(F.lag("event_time").over(w))) / F.lit(1e6)
-        ).alias("gap"),
-        "event_time",
-    )
-    per = gaps.groupBy("id_cliente").agg(
-        F.count("gap").alias("gaps"),
+        ((F.unix_micros("event_time") - F.unix_micros("_prev")) / F.lit(1e6)).alias("gap"),
+    ).filter(F.col("gap").isNotNull())
+    span = tx.groupBy("id_cliente").agg(
+        F.min("event_time").alias("_first"), F.max("event_time").alias("_last")
+    )
+    counted = gaps.groupBy("id_cliente", "gap").agg(F.count(F.lit(1)).alias("c"))
+    per_customer = Window.partitionBy("id_cliente")
+    running = per_customer.orderBy("gap").rowsBetween(Window.unboundedPreceding, 0)
+    cumulative = counted.select(
+        "id_cliente", "gap", F.sum("c").over(running).alias("cum"), F.sum("c").over(per_customer).alias("g")
+    )
+    stats = cumulative.groupBy("id_cliente").agg(
+        F.first("g").alias("gaps"),
         F.min("gap").alias("min_gap_seconds"),
         F.max("gap").alias("max_gap_seconds"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY gap)").alias("_median"),
-        F.min("event_time").alias("_first"),
-        F.max("event_time").alias("_last"),
+        F.min(F.when(F.col("cum") >= F.ceil(F.col("g") / 2), F.col("gap"))).alias("median_gap_seconds"),
     )
-    return per.filter(F.col("gaps") >= 1).select(
+    return stats.join(span, "id_cliente").select(
         "id_cliente",
-        "gaps",
+        F.col("gaps").cast("bigint"),
         "min_gap_seconds",
-        F.col("_median").cast("double").alias("median_gap_seconds"),
+        "median_gap_seconds",
         (
             (F.unix_micros("_last") - F.unix_micros("_first")) / F.lit(1e6) / F.col("gaps")
         ).alias("avg_gap_seconds"),
@@ -214,19 +225,19 @@ def category_pair_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def high_value_streaks(spark: SparkSession, folder: str) -> DataFrame:
-    """Per customer: longest run of consecutive purchases above 500, its start, run count."""
+    """Per customer: longest run of consecutive purchases above 500, its start, run count.
+
+    Each purchase gets its position and the number of non-high purchases up
+    to it (hour-bucketed running counts, stitched across buckets); high
+    purchases sharing that count form one run.
+    """
     tx = _customers(spark, folder, "event_time").select("id_cliente", "event_time", "id_transacao", "amount")
-    w = Window.partitionBy("id_cliente").orderBy("event_time", "id_transacao")
     high = F.coalesce(F.col("amount") > HIGH_VALUE, F.lit(False))
-    flagged = tx.select(
-        "id_cliente",
-        "event_time",
-        high.alias("high"),
-        F.row_number().over(w).alias("pos"),
-        F.sum(F.when(~high, 1).otherwise(0)).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("breaks"),
+    counted = with_running_counts(
+        tx.withColumn("high", high), ["id_cliente"], "event_time", ["id_transacao"], ~F.col("high"), "pos", "breaks"
     )
     runs = (
-        flagged.filter("high")
+        counted.filter("high")
         .groupBy("id_cliente", "breaks")
         .agg(F.count(F.lit(1)).alias("length"), F.min(F.struct("pos", "event_time")).alias("start"))
     )

@@ -51,3 +51,16 @@ def fresh_run_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder and continue from there.
+
+    Used where a plan would otherwise repeat an expensive subtree in several
+    branches. A reliable checkpoint survives the loss of executors.
+    """
+    spark = df.sparkSession
+    root = state_root(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root)
+    return df.checkpoint(eager=True)
