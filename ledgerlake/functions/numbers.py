@@ -61,15 +61,25 @@ def above(amount: Column, threshold: float) -> Column:
 _SCI = r"^([0-9])(?:\.([0-9]*))?E([+-][0-9]+)$"
 
 
+def _sci_text(ad: Column, decimals: Column) -> Column:
+    """``ad`` in scientific form with ``decimals`` digits after the point."""
+    fmt = F.concat(F.lit("%."), decimals.cast("string"), F.lit("E"))
+    return F.call_function("format_string", fmt, ad)
+
+
 def _shortest_sci(d: Column) -> Column:
-    """|d| in scientific form with the fewest significant digits (1 to 17) that
-    read back as the same double; ``coalesce`` stops at the first that does."""
+    """|d| in scientific form with the fewest significant digits that read back
+    as the same double.
+
+    Spark's own text of a double round-trips and is at most one digit longer
+    than the shortest form, so the candidates are its digits and one fewer.
+    """
     ad = F.abs(d)
-    candidates = []
-    for precision in range(16):
-        text = F.format_string(f"%.{precision}E", ad)
-        candidates.append(F.when(text.try_cast("double") == ad, text))
-    return F.coalesce(*candidates, F.format_string("%.16E", ad))
+    mantissa = F.regexp_extract(ad.cast("string"), r"^([0-9.]+)", 1)
+    digits = F.regexp_replace(F.regexp_replace(mantissa, r"\.", ""), r"^0+|0+$", "")
+    n = F.greatest(F.length(digits), F.lit(1))
+    shorter = _sci_text(ad, F.greatest(n - 2, F.lit(0)))
+    return F.when((n >= 2) & (shorter.try_cast("double") == ad), shorter).otherwise(_sci_text(ad, n - 1))
 
 
 def _sci_parts(sci: Column) -> tuple[Column, Column, Column]:

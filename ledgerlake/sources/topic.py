@@ -92,13 +92,16 @@ def read_kafka_stream(
     """Subscribe to the topic on a broker, from the earliest offset.
 
     Needs the Kafka connector on the classpath. Progress is kept by the
-    streaming checkpoint of the query that consumes it.
+    streaming checkpoint of the query that consumes it. ``minPartitions``
+    splits each topic partition's offset range so a topic with few partitions
+    still uses every core.
     """
     return (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topic)
         .option("startingOffsets", "earliest")
+        .option("minPartitions", str(spark.sparkContext.defaultParallelism))
         .option("failOnDataLoss", "false")
         .load()
     )
