@@ -38,7 +38,8 @@ def fresh_summary(history_docs: DataFrame) -> DataFrame:
     groups = history_docs.select(
         field(doc, "categoria").alias("categoria"), field(doc, "valor_total").alias("valor_total")
     )
-    return rev.revenue_by_category(groups)
+    # Wide totals, so the table's range check can report an overflow itself.
+    return rev.revenue_by_category(groups, precision=38)
 
 
 def revenue_ranking(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,7 +49,11 @@ def revenue_ranking(spark: SparkSession, folder: str) -> DataFrame:
     history = read_history_docs(spark, table_path(folder, "history_docs"))
     ranked = rev.ranked_summary(fresh_summary(history))
     return ranked.select(
-        "position", "categoria", "total_faturado", "qtd_transacoes", rev.report_line().alias("line")
+        "position",
+        "categoria",
+        F.col("total_faturado").cast("decimal(14,2)").alias("total_faturado"),
+        "qtd_transacoes",
+        rev.report_line().alias("line"),
     )
 
 
