@@ -106,9 +106,14 @@ def history_base(history_docs: DataFrame) -> DataFrame:
     return hist.merge_field_rows(hist.field_rows(document_rows(history_docs)))
 
 
+def compact_history(spark: SparkSession, history_docs: DataFrame, root: str) -> int | None:
+    """Fold the committed history changes under ``root`` into a new snapshot."""
+    return store.compact(spark, history_base(history_docs), root, hist.merge_field_rows)
+
+
 def read_history(spark: SparkSession, history_docs: DataFrame, root: str) -> DataFrame:
     """The stored history: ``(id_transacao, field, value_json)``."""
-    view = store.merged_view(spark, history_base(history_docs), f"{root}/changes", hist.merge_field_rows)
+    view = store.merged_view(spark, history_base(history_docs), root, hist.merge_field_rows)
     return view.select(F.col("id").alias("id_transacao"), "field", "value_json")
 
 
@@ -133,10 +138,15 @@ def alert_handler(root: str, ttl_seconds: int = al.TTL_SECONDS) -> Handler:
     return handle
 
 
+def compact_alerts(spark: SparkSession, keyspace: DataFrame, root: str) -> int | None:
+    """Fold the committed alert changes under ``root`` into a new snapshot."""
+    return store.compact(spark, al.merge_alert_writes(al.stored_alert_writes(keyspace)), root, al.merge_alert_writes)
+
+
 def read_alerts(spark: SparkSession, keyspace: DataFrame, root: str) -> DataFrame:
     """The alert store: latest write per key, expired keys included."""
     base = al.merge_alert_writes(al.stored_alert_writes(keyspace))
-    view = store.merged_view(spark, base, f"{root}/changes", al.merge_alert_writes)
+    view = store.merged_view(spark, base, root, al.merge_alert_writes)
     return view.select("alert_key", *al.ALERT_FIELDS, "expires_at")
 
 
@@ -184,7 +194,7 @@ def read_sales(spark: SparkSession, root: str) -> DataFrame:
     """Merged first sales, one row per string transaction id."""
     empty_schema = _sales_changes_schema(spark)
     base = spark.createDataFrame([], empty_schema)
-    return store.merged_view(spark, base, f"{root}/changes", merge_sales)
+    return store.merged_view(spark, base, root, merge_sales)
 
 
 def _sales_changes_schema(spark: SparkSession):

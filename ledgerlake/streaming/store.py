@@ -6,8 +6,9 @@ Readers merge the base snapshot with every batch folder using the same
 associative merge the batch used, so the result does not depend on how the
 stream was split into batches, on restarts or on replays. Spark's commit
 protocol publishes a batch folder's files only when its write job commits, so
-a failed batch leaves nothing visible. :func:`compact` folds the changes into
-a new snapshot folder with the same merge.
+a failed batch leaves nothing visible. :func:`compact` folds the committed
+changes into a new snapshot folder with the same merge, after which readers
+skip the batches it covers.
 
 A streaming checkpoint and its change root belong together: batch ids restart
 at 0 with a new checkpoint, so a new checkpoint needs a new root.
@@ -18,7 +19,8 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 
 def batch_path(root: str, batch_id: int) -> str:
@@ -46,17 +48,75 @@ def read_changes(spark: SparkSession, root: str, schema: StructType) -> DataFram
     return spark.read.schema(schema).option("basePath", root).parquet(root).select(*schema.names)
 
 
+def _list_children(spark: SparkSession, path: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(hpath)]
+
+
+def latest_snapshot(spark: SparkSession, root: str) -> int | None:
+    """Highest batch id folded into a snapshot under ``root``, if any."""
+    done = [
+        int(name.split("=", 1)[1])
+        for name in _list_children(spark, f"{root}/snapshots")
+        if name.startswith("upto=") and path_exists(spark, f"{root}/snapshots/{name}/_SUCCESS")
+    ]
+    return max(done) if done else None
+
+
 def merged_view(
     spark: SparkSession,
     base: DataFrame,
     root: str,
     merge: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """Base snapshot plus every committed batch, merged."""
-    changes = read_changes(spark, root, base.schema)
-    return merge(base.unionByName(changes))
+    """The latest snapshot (or ``base``) plus every later committed batch, merged.
+
+    ``root`` holds ``changes/batch_id=N`` and, once compacted,
+    ``snapshots/upto=N``. Because the merge is idempotent, a batch already in
+    the snapshot would not change the result; the ``batch_id`` filter only
+    saves reading it.
+    """
+    upto = latest_snapshot(spark, root)
+    changes = read_changes_with_batch(spark, f"{root}/changes", base.schema)
+    if upto is not None:
+        base = spark.read.schema(base.schema).parquet(f"{root}/snapshots/upto={upto}")
+        changes = changes.filter(F.col("batch_id") > upto)
+    return merge(base.unionByName(changes.drop("batch_id")))
+
+
+def read_changes_with_batch(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """All batch folders under ``root`` with their ``batch_id`` column."""
+    full = StructType([*schema.fields, StructField("batch_id", LongType())])
+    if not path_exists(spark, root):
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).option("basePath", root).parquet(root)
 
 
-def compact(view: DataFrame, target: str) -> None:
-    """Write a merged view as a new snapshot folder (never over its own input)."""
-    view.write.mode("errorifexists").parquet(target)
+def compact(
+    spark: SparkSession,
+    base: DataFrame,
+    root: str,
+    merge: Callable[[DataFrame], DataFrame],
+) -> int | None:
+    """Fold every committed batch into a new snapshot folder; return its batch id.
+
+    The snapshot is written to a new folder (``snapshots/upto=N``) and only
+    counts once its write has committed, so readers never see a partial one
+    and the folders it was built from are never overwritten.
+    """
+    changes = read_changes_with_batch(spark, f"{root}/changes", base.schema)
+    last = changes.agg(F.max("batch_id")).first()[0]
+    previous = latest_snapshot(spark, root)
+    if last is None or (previous is not None and last <= previous):
+        return previous
+    start, pending = base, changes
+    if previous is not None:
+        start = spark.read.schema(base.schema).parquet(f"{root}/snapshots/upto={previous}")
+        pending = changes.filter(F.col("batch_id") > previous)
+    pending = pending.filter(F.col("batch_id") <= last).drop("batch_id")
+    merge(start.unionByName(pending)).write.mode("errorifexists").parquet(f"{root}/snapshots/upto={last}")
+    return int(last)

@@ -73,3 +73,27 @@ def test_history_store_values_are_json(spark):
     folder = data_dir("sf0.001")
     for r in streams.history_ingest_stream_job(spark, folder).limit(50).collect():
         json.loads(r.value_json)
+
+
+def test_compaction_keeps_the_merged_history(spark):
+    """Compact after a first run, stream the rest, and compare with one batch merge."""
+    folder = data_dir("sf0.001")
+    topic = read_topic(spark, table_path(folder, "sales_topic"))
+    history = read_history_docs(spark, table_path(folder, "history_docs"))
+    run = fresh_run_dir(spark, "compact-test")
+    land_topic(topic, f"{run}/landed", 4)
+    handler = jobs.history_handler(f"{run}/store")
+    first = read_topic_stream_for_test(spark, f"{run}/landed")
+    assert not jobs.run_available(first, handler, f"{run}/checkpoint", jobs.Interrupt(2))
+    assert jobs.compact_history(spark, history, f"{run}/store") == 1
+    rest = read_topic_stream_for_test(spark, f"{run}/landed")
+    assert jobs.run_available(rest, handler, f"{run}/checkpoint")
+    assert jobs.compact_history(spark, history, f"{run}/store") == 3
+    stored = jobs.read_history(spark, history, f"{run}/store")
+    assert _rows(stored) == _rows(hist.merged_history(history, topic))
+
+
+def read_topic_stream_for_test(spark, path):
+    from ledgerlake.sources.topic import read_topic_stream
+
+    return read_topic_stream(spark, path, max_files_per_trigger=1)
