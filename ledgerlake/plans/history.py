@@ -9,7 +9,7 @@ from ledgerlake.functions.json import as_text, field, json_kind
 from ledgerlake.functions.text import OFFICIAL_CATEGORIES, canonical_text, with_canonical
 from ledgerlake.operators import history as hist
 from ledgerlake.operators.revenue import UNKNOWN_CATEGORY, category_label, revenue_by_category
-from ledgerlake.session import prepare
+from ledgerlake.session import fresh_run_dir, prepare
 from ledgerlake.sources.stores import read_category_summary, read_history_docs, table_path
 from ledgerlake.sources.topic import read_topic
 
@@ -22,16 +22,36 @@ def inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return history, topic
 
 
+TRANSACTION_COLUMNS = ["id_transacao", "id_cliente", "amount", "categoria", "event_time", "first_seen"]
+
+
 def current_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed merged table: one row per transaction id, all corrections applied."""
+    """Typed merged table: one row per transaction id, all corrections applied.
+
+    This is the view the other analytics build on; :func:`build_transaction_table`
+    writes it as a table.
+    """
     history, topic = inputs(spark, folder)
     return hist.current_transactions(history, topic)
 
 
+def build_transaction_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the typed transaction table (partitioned by event day) and read it back."""
+    path = f"{fresh_run_dir(spark, 'transactions')}/table"
+    write_current_transactions(current_transactions(spark, folder), path)
+    return spark.read.parquet(path).select(*TRANSACTION_COLUMNS)
+
+
 def write_current_transactions(transactions: DataFrame, path: str) -> None:
-    """Write the typed transaction table, partitioned by event day."""
+    """Write the typed transaction table, partitioned by event day.
+
+    Range-partitioning on (day, id) first gives each task a contiguous slice of
+    days, so it writes few files, while a very large day is still split over
+    several tasks.
+    """
     (
         transactions.withColumn("event_day", F.to_date("event_time"))
+        .repartitionByRange("event_day", "id_transacao")
         .write.mode("overwrite")
         .partitionBy("event_day")
         .parquet(path)

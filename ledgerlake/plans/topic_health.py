@@ -25,7 +25,7 @@ from ledgerlake.operators.messages import (
     rejected_messages as quarantine,
     usable_messages,
 )
-from ledgerlake.session import prepare
+from ledgerlake.session import fresh_run_dir, prepare
 from ledgerlake.sources.stores import read_history_docs, table_path
 from ledgerlake.sources.topic import distinct_messages, read_topic
 
@@ -35,9 +35,18 @@ def _topic(spark: SparkSession, folder: str) -> DataFrame:
     return read_topic(spark, table_path(folder, "sales_topic"))
 
 
+REJECTED_COLUMNS = ["partition", "offset", "timestamp", "reason", "value"]
+
+
 def rejected_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Quarantine: every distinct message the history consumer cannot use, with why."""
-    return quarantine(_topic(spark, folder))
+    """Quarantine every distinct message the history consumer cannot use, with why.
+
+    The messages are written to a quarantine folder, partitioned by reason, and
+    read back from it; a bad message never stops the run.
+    """
+    path = f"{fresh_run_dir(spark, 'quarantine')}/rejected"
+    write_quarantine(quarantine(_topic(spark, folder)), path)
+    return spark.read.parquet(path).select(*REJECTED_COLUMNS)
 
 
 def write_quarantine(rejected: DataFrame, path: str) -> None:

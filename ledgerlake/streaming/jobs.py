@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators import alerts as al
 from ledgerlake.operators import history as hist
-from ledgerlake.operators.messages import document_rows, message_rows
+from ledgerlake.operators.messages import document_rows, message_rows, rejected_messages
 from ledgerlake.operators.sales import reduce_first, sale_candidates, typed_sales
 from ledgerlake.sources.topic import distinct_messages, spread
 from ledgerlake.streaming import store
@@ -90,12 +90,14 @@ def run_available(
 # --- history ---------------------------------------------------------------
 
 def history_handler(root: str) -> Handler:
-    """Merge a micro-batch's usable messages into per-(id, field) changes."""
+    """Merge a micro-batch's usable messages into per-(id, field) changes and
+    quarantine the unusable ones under ``quarantine/batch_id=N``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = spread(batch)
         changes = hist.merge_field_rows(hist.field_rows(message_rows(batch)))
         store.write_batch(changes, f"{root}/changes", batch_id)
+        store.write_batch(rejected_messages(batch), f"{root}/quarantine", batch_id)
         _write_progress(batch, root, batch_id)
 
     return handle
