@@ -91,3 +91,20 @@ def document_rows(history_docs: DataFrame) -> DataFrame:
         document_order().alias("ord"),
         F.lit(None).cast("timestamp").alias("seen"),
     )
+
+
+def encode_messages(sales: DataFrame, key_column: str = "id_cliente", partitions: int = 3) -> DataFrame:
+    """Typed sales as topic messages: ``key``, ``value`` and target ``partition``.
+
+    The key is the customer id as text, the value the row as UTF-8 JSON with
+    non-ASCII characters written out and nulls kept; a keyed message goes to
+    CRC-32 of the key modulo the partition count, so one customer's messages
+    stay in one partition and in order.
+    """
+    key = F.encode(F.col(key_column).cast("string"), "UTF-8")
+    value = F.encode(F.to_json(F.struct(*sales.columns), {"ignoreNullFields": "false"}), "UTF-8")
+    return sales.select(
+        key.alias("key"),
+        value.alias("value"),
+        F.pmod(F.crc32(key), F.lit(partitions)).cast("int").alias("partition"),
+    )
