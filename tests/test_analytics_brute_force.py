@@ -8,7 +8,7 @@ from datetime import datetime, timedelta, timezone
 
 import pytest
 
-from conftest import data_dir
+from tables import data_dir
 from ledgerlake.plans import alerts, customers, distribution, revenue
 import model
 

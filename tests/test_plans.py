@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from conftest import data_dir
+from tables import data_dir
 from ledgerlake.plans import alerts, history, revenue, topic_health
 
 CORE = [

@@ -6,7 +6,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from tables import data_dir
 from ledgerlake.operators import history as hist
 from ledgerlake.plans import streams
 from ledgerlake.session import fresh_run_dir

@@ -10,7 +10,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
-from conftest import data_dir
+from tables import data_dir
 from ledgerlake.plans import alerts, customers, history, topic_health
 import model
 
