@@ -207,3 +207,74 @@ SELECT CAST(row_number() OVER (ORDER BY total_faturado DESC, categoria) AS INTEG
        categoria, total_faturado, qtd_transacoes, atualizado_em
 FROM category_summary
 """
+
+
+# Reference SQL (DuckDB, tables as views): the fresh per-category totals from the
+# history store's documents, ranked, and compared with the stored summary.
+_FRESH_SUMMARY_SQL = """
+fresh_docs AS (
+  SELECT
+    CASE
+      WHEN json_type(document, '$.categoria') = 'VARCHAR' THEN json_extract_string(document, '$.categoria')
+      WHEN json_type(document, '$.categoria') IS NULL OR json_type(document, '$.categoria') = 'NULL'
+        THEN 'Desconhecida'
+      ELSE CAST(json_extract(document, '$.categoria') AS VARCHAR)
+    END AS categoria,
+    CASE
+      WHEN json_type(document, '$.valor_total') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+        THEN CAST(CAST(json_extract(document, '$.valor_total') AS VARCHAR) AS DECIMAL(38, 10))
+    END AS amount
+  FROM history_docs
+),
+fresh AS (
+  SELECT categoria,
+         CAST(round(coalesce(sum(amount), 0), 2) AS DECIMAL(14, 2)) AS total_faturado,
+         count(*) AS qtd_transacoes
+  FROM fresh_docs
+  GROUP BY categoria
+)
+"""
+
+REVENUE_RANKING_SQL = (
+    "WITH "
+    + _FRESH_SUMMARY_SQL
+    + """
+SELECT CAST(row_number() OVER (ORDER BY total_faturado DESC, categoria) AS INTEGER) AS position,
+       categoria, total_faturado, qtd_transacoes,
+       printf('%s: R$ %s (%d transações)', categoria, CAST(total_faturado AS VARCHAR), qtd_transacoes) AS line
+FROM fresh
+"""
+)
+
+SUMMARY_VS_HISTORY_DRIFT_SQL = (
+    "WITH "
+    + _FRESH_SUMMARY_SQL
+    + """
+SELECT coalesce(s.categoria, f.categoria) AS categoria,
+       s.total_faturado AS stored_total,
+       f.total_faturado AS fresh_total,
+       CAST(s.qtd_transacoes AS BIGINT) AS stored_count,
+       f.qtd_transacoes AS fresh_count,
+       CASE
+         WHEN f.categoria IS NULL THEN 'only_stored'
+         WHEN s.categoria IS NULL THEN 'only_fresh'
+         WHEN s.total_faturado = f.total_faturado AND s.qtd_transacoes = f.qtd_transacoes THEN 'unchanged'
+         ELSE 'changed'
+       END AS status
+FROM category_summary s FULL JOIN fresh f ON s.categoria = f.categoria
+"""
+)
+
+REVENUE_REFRESH_JOB_SQL = (
+    "WITH "
+    + _FRESH_SUMMARY_SQL
+    + """
+SELECT categoria, total_faturado, qtd_transacoes,
+       CAST(TIMESTAMP '2026-06-01 00:02:00' AS TIMESTAMP) AS atualizado_em
+FROM fresh
+UNION ALL
+SELECT categoria, total_faturado, CAST(qtd_transacoes AS BIGINT), atualizado_em
+FROM category_summary
+WHERE categoria NOT IN (SELECT categoria FROM fresh)
+"""
+)
