@@ -57,6 +57,12 @@ def _list_children(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
 
 
+def latest_batch(spark: SparkSession, root: str) -> int | None:
+    """Highest batch id with a folder under ``root``, if any."""
+    ids = [int(n.split("=", 1)[1]) for n in _list_children(spark, root) if n.startswith("batch_id=")]
+    return max(ids) if ids else None
+
+
 def latest_snapshot(spark: SparkSession, root: str) -> int | None:
     """Highest batch id folded into a snapshot under ``root``, if any."""
     done = [

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 
 from pyspark.sql import functions as F
 
@@ -97,3 +98,20 @@ def read_topic_stream_for_test(spark, path):
     from ledgerlake.sources.topic import read_topic_stream
 
     return read_topic_stream(spark, path, max_files_per_trigger=1)
+
+
+def test_live_revenue_over_several_batches_with_a_retry(spark):
+    from ledgerlake.operators.revenue import revenue_by_category
+
+    folder = data_dir("sf0.001")
+    topic = read_topic(spark, table_path(folder, "sales_topic"))
+    run = fresh_run_dir(spark, "live-test")
+    land_topic(topic, f"{run}/landed", 4)
+    final = streams.stream_live_revenue(
+        spark, f"{run}/landed", run, [jobs.Interrupt(1, half_written=True)], max_files_per_trigger=1
+    )
+    empty = spark.createDataFrame([], "doc_id string, id_transacao string, document string")
+    groups = hist.latest_values(hist.merge_rows(empty, topic), ["categoria", "valor_total"])
+    assert _rows(final) == _rows(revenue_by_category(groups))
+    published = [p for p in os.listdir(f"{run}/summary") if p.startswith("batch_id=")]
+    assert len(published) == 4
