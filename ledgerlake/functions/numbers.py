@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.json import is_json_integer, json_kind
+from ledgerlake.functions.json import json_kind
 
 _DIGITS = r"[0-9](?:_?[0-9])*"
 _DECIMAL = rf"(?:(?:{_DIGITS})?\.{_DIGITS}|{_DIGITS}\.?)(?:[eE][+-]?{_DIGITS})?"

@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.json import decode_payload, field, json_kind, keep_rows
 from ledgerlake.sources.topic import distinct_messages
 
-ORDER_FIELDS = ["src", "timestamp", "partition", "offset"]
-
-
 def decode_messages(messages: DataFrame, repair_utf8: bool = False) -> DataFrame:
     """Add ``doc`` (VARIANT object, NULL unless usable), ``usable`` and ``reason``.
 

@@ -6,7 +6,6 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerlake.operators import alerts as al
 from ledgerlake.operators.revenue import merge_summary
