@@ -71,15 +71,19 @@ def _shortest_sci(d: Column) -> Column:
     """|d| in scientific form with the fewest significant digits that read back
     as the same double.
 
-    Spark's own text of a double round-trips and is at most one digit longer
-    than the shortest form, so the candidates are its digits and one fewer.
+    Spark's own text of a double round-trips but on some JDKs carries up to a
+    few surplus digits, so the candidates are its digits less three, two and
+    one, then its full digits; ``coalesce`` keeps the first that round-trips.
     """
     ad = F.abs(d)
     mantissa = F.regexp_extract(ad.cast("string"), r"^([0-9.]+)", 1)
     digits = F.regexp_replace(F.regexp_replace(mantissa, r"\.", ""), r"^0+|0+$", "")
     n = F.greatest(F.length(digits), F.lit(1))
-    shorter = _sci_text(ad, F.greatest(n - 2, F.lit(0)))
-    return F.when((n >= 2) & (shorter.try_cast("double") == ad), shorter).otherwise(_sci_text(ad, n - 1))
+    candidates = []
+    for fewer in (3, 2, 1):
+        text = _sci_text(ad, F.greatest(n - 1 - fewer, F.lit(0)))
+        candidates.append(F.when((n - fewer >= 1) & (text.try_cast("double") == ad), text))
+    return F.coalesce(*candidates, _sci_text(ad, n - 1))
 
 
 def _sci_parts(sci: Column) -> tuple[Column, Column, Column]:
