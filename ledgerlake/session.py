@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import logging
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+#: Folders made for local sessions without the setting, by application.
+LOCAL_ROOTS: dict[str, str] = {}
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -32,35 +33,46 @@ def prepare(spark: SparkSession) -> SparkSession:
 def state_root(spark: SparkSession) -> str:
     """Shared folder for job state: stores, checkpoints and cut lineage.
 
-    It is read from ``spark.checkpoint.dir``, which a cluster points at shared
-    storage. Only when the setting is absent (a local session, a test) does
-    this create a fresh local folder and record it in the session.
+    It is read from ``spark.checkpoint.dir``, which a cluster points at storage
+    that every executor sees. A local session without the setting gets a fresh
+    local folder; on a cluster its absence is an error, because each executor
+    would write to its own disk.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    root = spark.conf.get(CHECKPOINT_CONF, None) or LOCAL_ROOTS.get(spark.sparkContext.applicationId)
     if not root:
+        if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="ledgerlake-")
         log.warning("%s is unset; keeping job state in %s", CHECKPOINT_CONF, root)
-        spark.conf.set(CHECKPOINT_CONF, root)
-        spark.sparkContext.setCheckpointDir(root)
+        LOCAL_ROOTS[spark.sparkContext.applicationId] = root
     return root.rstrip("/")
 
 
 def fresh_run_dir(spark: SparkSession, name: str) -> str:
-    """A new, unused folder under the state root for one run of a job."""
-    path = f"{state_root(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    """The path of a new, unused folder under the state root for one run of a job."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{state_root(spark)}/{name}/run-{uuid.uuid4().hex[:12]}")
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(path)
+    return path.toString()
 
 
-def cut_lineage(df):
+def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and continue from there.
 
     Used where a plan would otherwise repeat an expensive subtree in several
     branches. A reliable checkpoint survives the loss of executors.
     """
     spark = df.sparkSession
-    root = state_root(spark)
     if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        spark.sparkContext.setCheckpointDir(state_root(spark))
     return df.checkpoint(eager=True)
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the state root and read it back.
+
+    Unlike a checkpoint, later steps read only the columns that they use.
+    """
+    spark = df.sparkSession
+    path = f"{fresh_run_dir(spark, name)}/rows"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
