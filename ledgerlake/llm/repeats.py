@@ -13,8 +13,8 @@ where a repeat is possible:
    windows never lie across a boundary. Equal pieces of one batch are settled at
    once, and only one of them goes on, however frequent a passage is.
 3. Each partition sorts its suffixes by multikey quicksort: by their first
-   block of 40 bytes, then only the ties by the next block, and so on. Blocks
-   are compared by 64-bit hashes. Windows still tied at the end are repeats.
+   block of 100 bytes, then only the ties by the next block. Blocks are compared
+   by 64-bit hashes. Windows still tied at the end are repeats.
 """
 
 from __future__ import annotations
@@ -27,13 +27,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.shingles import BASE, BYTE_CODES, INVERSE, mix, powers
-from ledgerlake.session import prepare
+from ledgerlake.session import prepare, written
 
 LENGTH = 200
 GRAM = 32
-BLOCK = 40
+BLOCK = 100
 BITS = 28  # the bitmap of repeated grams has 2**BITS bits, 32 MB
 PART_BYTES = 1 << 19  # text hashed at once
+SAMPLE = 50_000  # repeated grams that the splitters are taken from, at most about
 CHUNK_ROWS = 8192  # suffix pieces sorted at once, unless one anchor has more
 
 
@@ -84,11 +85,10 @@ def repeated_windows(pieces: list[bytes], length: int = LENGTH) -> tuple[np.ndar
     hashes = block_hashes(data, BLOCK)
     tied, groups = np.arange(len(places)), np.zeros(len(places), dtype=np.int64)
     for depth in [*range(0, length - BLOCK, BLOCK), length - BLOCK]:
-        keys = hashes[places[tied] + depth]
-        order = np.argsort(keys) if depth == 0 else np.lexsort((keys, groups))
-        keys, groups, tied = keys[order], groups[order], tied[order]
-        new = np.concatenate(([True], (keys[1:] != keys[:-1]) | (groups[1:] != groups[:-1])))[: len(keys)]
-        groups = np.cumsum(new)
+        keys = mix(hashes[places[tied] + depth] + groups.astype(np.uint64) * np.uint64(BASE))
+        order = np.argsort(keys)
+        keys, tied = keys[order], tied[order]
+        groups = np.cumsum(np.concatenate(([True], keys[1:] != keys[:-1]))[: len(keys)])
         shared = np.bincount(groups)[groups] > 1
         groups, tied = groups[shared], tied[shared]
         if not len(tied):
@@ -120,7 +120,15 @@ def _grams(length: int):
     return run
 
 
-def _suffixes(bitmap: bytes, length: int):
+def sampled_splitters(grams: np.ndarray, counts: np.ndarray, parts: int) -> np.ndarray:
+    """At most ``parts - 1`` grams that cut the sample into shares of equal count."""
+    order = np.argsort(grams)
+    reached = np.cumsum(counts[order])
+    wanted = np.arange(1, parts) * (reached[-1] / parts) if len(reached) else []
+    return np.unique(grams[order][np.searchsorted(reached, wanted)]) if len(reached) else np.zeros(0, dtype=np.int64)
+
+
+def _suffixes(bitmap: bytes, splitters: np.ndarray, length: int):
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bits = np.frombuffer(bitmap, dtype=np.uint8)
         for frame in frames:
@@ -140,9 +148,20 @@ def _suffixes(bitmap: bytes, length: int):
                         if one[5]:
                             settled.append(tuple(one[2:5]))
                             one[5] = False
-            # Settled runs have no piece; their own hash spreads them over the partitions.
-            rows.extend((hash(run) >> 1, None, *run, False) for run in set(settled))
-            yield pd.DataFrame(rows, columns=["gram", "piece", "text_key", "first", "last", "waits"])
+            # Settled runs have no piece, and go to any part.
+            joined: list[list[int]] = []
+            for key, first, last in sorted(set(settled)):
+                if joined and joined[-1][0] == key and first <= joined[-1][2] + 1:
+                    joined[-1][2] = max(last, joined[-1][2])
+                else:
+                    joined.append([key, first, last])
+            rows.extend([0, None, *run, False] for run in joined)
+            out = pd.DataFrame(rows, columns=["gram", "piece", "text_key", "first", "last", "waits"])
+            grams = out["gram"].to_numpy(dtype=np.int64)
+            free = out["piece"].isna().to_numpy()
+            parts = np.searchsorted(splitters, grams)
+            parts[free] = out["text_key"].to_numpy(dtype=np.int64)[free] % (len(splitters) + 1)
+            yield out.assign(part=parts)
 
     return run
 
@@ -204,28 +223,30 @@ def remove_repeats(
     joined), ``n_bytes`` (of the whole text) and ``removed`` (the spans taken
     out, as pairs of byte offsets). Null texts count as empty, texts shorter
     than ``length`` stay whole, and repeated rows are copies of each other.
-    ``length`` is at least 72.
+    ``length`` is at least 100.
     """
     spark = prepare(docs.sparkSession)
     texts = docs.select(*keep, F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_key"))
     grams = texts.select("text").mapInPandas(_grams(length), "gram long, n long")
     position = F.col("gram").bitwiseAND((1 << BITS) - 1) + 1
+    repeated = written(grams.groupBy("gram").agg(F.sum("n").alias("n")).where("n > 1"), "repeated-grams")
+    share = SAMPLE / max(SAMPLE, repeated.count())
+    sample = repeated.where(F.pmod(F.xxhash64("gram"), F.lit(1 << 20)) < share * (1 << 20)).toPandas()
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    splitters = sampled_splitters(sample["gram"].to_numpy(), sample["n"].to_numpy(), parts)
     marked = (
-        grams.groupBy("gram")
-        .agg(F.sum("n").alias("n"))
-        .where("n > 1")
-        .groupBy(F.bitmap_bucket_number(position).alias("part"))
+        repeated.groupBy(F.bitmap_bucket_number(position).alias("part"))
         .agg(F.bitmap_construct_agg(F.bitmap_bit_position(position)).alias("bits"))
     )
     bitmap = bytearray((1 << BITS) // 8)
     for part, bits in marked.toLocalIterator():
         bitmap[(part - 1) * len(bits) : part * len(bits)] = bits
     suffixes = texts.select("text", "text_key").mapInPandas(
-        _suffixes(bytes(bitmap), length), "gram long, piece binary, text_key long, first long, last long, waits boolean"
+        _suffixes(bytes(bitmap), splitters, length),
+        "gram long, piece binary, text_key long, first long, last long, waits boolean, part int",
     )
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     repeats = (
-        suffixes.repartitionByRange(parts, "gram")
+        suffixes.repartitionById(parts, F.col("part"))
         .sortWithinPartitions("gram")
         .mapInPandas(_sorted_repeats(length), "text_key long, first long, last long")
         .groupBy("text_key")
