@@ -23,7 +23,7 @@ from sentencepiece import SentencePieceProcessor
 
 from ledgerlake.session import prepare
 
-REMEMBERED = 1_000_000  # words; the memory is emptied beyond this
+REMEMBERED = 500_000  # words; the memory is emptied beyond this
 WORD = re.compile(r"\n| +[^ \n]*|[^ \n]+")  # no piece joins letters to a following space or a line end
 MARKS = ",."
 
