@@ -12,7 +12,7 @@ import re
 import numpy as np
 from tokenizers import Tokenizer
 
-REMEMBERED = 600_000  # words; the memory is emptied beyond this
+REMEMBERED = 400_000  # words; the memory is emptied beyond this
 #: Latin letters with an optional full stop or comma: lower-casing and splitting are plain for these.
 PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
 
