@@ -22,11 +22,14 @@ def prepare(spark: SparkSession) -> SparkSession:
     * Duplicate JSON names keep their last value, as a dict-based decoder does.
     * Adaptive execution, so shuffle partitions coalesce and skewed joins split
       at run time.
+    * Small Arrow batches, so that Python workers hold few long texts at once.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2000")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(16 << 20))
     return spark
 
 
