@@ -78,6 +78,7 @@ def _packer(tokenizer: str, end_id: int, most: int, block: int):
                     first, held, ids, tokens = first + len(sequence_sizes(held, most)), 0, [], []
         if ids:
             yield place(ids, tokens, first)
+        words.clear()  # the worker lives on, and other steps need its memory
 
     return run
 
