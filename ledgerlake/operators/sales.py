@@ -20,6 +20,7 @@ from ledgerlake.functions.json import (
     strict_json_integer,
 )
 from ledgerlake.operators.messages import usable_messages
+from ledgerlake.session import written
 
 
 def sale_candidates(messages: DataFrame) -> DataFrame:
@@ -63,17 +64,16 @@ def first_sales(messages: DataFrame) -> DataFrame:
 def sequence_number(df: DataFrame, order: list, name: str = "n") -> DataFrame:
     """Number rows 1..N in a total order without moving them to one task.
 
-    Rows are range-partitioned and sorted by the order; each partition numbers
-    its own rows, and a per-partition count table (one row per partition, so
-    its size is bounded by the partition count) gives every partition its
-    starting offset. Both branches read the same range exchange.
+    Rows are range-partitioned, sorted by the order and written once with their
+    place; each partition numbers its own rows, and a per-partition count table
+    (one row per partition, so its size is bounded by the partition count) gives
+    every partition its starting offset. Counts and numbers read the written
+    rows, so they agree however the partitions were cut.
     """
-    ranged = (
-        df.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .withColumn("_pid", F.shiftright("_mid", 33))
-    )
+    ranged = written(
+        df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_mid", F.monotonically_increasing_id()),
+        "numbered",
+    ).withColumn("_pid", F.shiftright("_mid", 33))
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
     offsets = counts.select(
         "_pid",

@@ -102,7 +102,6 @@ def read_kafka_stream(
         .option("subscribe", topic)
         .option("startingOffsets", "earliest")
         .option("minPartitions", str(spark.sparkContext.defaultParallelism))
-        .option("failOnDataLoss", "false")
         .load()
     )
 

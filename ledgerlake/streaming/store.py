@@ -4,9 +4,9 @@ Each micro-batch writes its reduced changes to ``<root>/batch_id=<N>`` with
 overwrite, so a retried batch replaces its own output and never doubles it.
 Readers merge the base snapshot with every batch folder using the same
 associative merge the batch used, so the result does not depend on how the
-stream was split into batches, on restarts or on replays. Spark's commit
-protocol publishes a batch folder's files only when its write job commits, so
-a failed batch leaves nothing visible. :func:`compact` folds the committed
+stream was split into batches, on restarts or on replays. Only folders whose
+write has completed count, so a batch that was cut off leaves nothing visible
+and is read once its retry is done. :func:`compact` folds the committed
 changes into a new snapshot folder with the same merge, after which readers
 skip the batches it covers.
 
@@ -16,6 +16,7 @@ at 0 with a new checkpoint, so a new checkpoint needs a new root.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,10 +43,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_changes(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    """All batch folders under ``root`` as one DataFrame (empty if none yet)."""
-    if not path_exists(spark, root):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", root).parquet(root).select(*schema.names)
+    """One completed batch folder, or all of them under ``root`` (empty if none yet)."""
+    if path_exists(spark, f"{root.rstrip('/')}/_SUCCESS"):
+        return spark.read.schema(schema).parquet(root)
+    return read_changes_with_batch(spark, root, schema).select(*schema.names)
 
 
 def _list_children(spark: SparkSession, path: str) -> list[str]:
@@ -63,14 +64,22 @@ def latest_batch(spark: SparkSession, root: str) -> int | None:
     return max(ids) if ids else None
 
 
+def completed(spark: SparkSession, root: str, prefix: str) -> dict[int, str]:
+    """Paths of the folders ``<prefix><number>...`` under ``root`` whose write has completed, by number."""
+    found = {}
+    for name in sorted(_list_children(spark, root)):
+        if name.startswith(prefix) and path_exists(spark, f"{root}/{name}/_SUCCESS"):
+            found[int(name.removeprefix(prefix).split("-")[0])] = f"{root}/{name}"
+    return found
+
+
 def latest_snapshot(spark: SparkSession, root: str) -> int | None:
     """Highest batch id folded into a snapshot under ``root``, if any."""
-    done = [
-        int(name.split("=", 1)[1])
-        for name in _list_children(spark, f"{root}/snapshots")
-        if name.startswith("upto=") and path_exists(spark, f"{root}/snapshots/{name}/_SUCCESS")
-    ]
-    return max(done) if done else None
+    return max(completed(spark, f"{root}/snapshots", "upto="), default=None)
+
+
+def _read_snapshot(spark: SparkSession, root: str, upto: int, schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(completed(spark, f"{root}/snapshots", "upto=")[upto])
 
 
 def merged_view(
@@ -82,24 +91,25 @@ def merged_view(
     """The latest snapshot (or ``base``) plus every later committed batch, merged.
 
     ``root`` holds ``changes/batch_id=N`` and, once compacted,
-    ``snapshots/upto=N``. Because the merge is idempotent, a batch already in
+    ``snapshots/upto=N-...``. Because the merge is idempotent, a batch already in
     the snapshot would not change the result; the ``batch_id`` filter only
     saves reading it.
     """
     upto = latest_snapshot(spark, root)
     changes = read_changes_with_batch(spark, f"{root}/changes", base.schema)
     if upto is not None:
-        base = spark.read.schema(base.schema).parquet(f"{root}/snapshots/upto={upto}")
+        base = _read_snapshot(spark, root, upto, base.schema)
         changes = changes.filter(F.col("batch_id") > upto)
     return merge(base.unionByName(changes.drop("batch_id")))
 
 
 def read_changes_with_batch(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    """All batch folders under ``root`` with their ``batch_id`` column."""
+    """All completed batch folders under ``root`` with their ``batch_id`` column."""
     full = StructType([*schema.fields, StructField("batch_id", LongType())])
-    if not path_exists(spark, root):
+    paths = completed(spark, root.rstrip("/"), "batch_id=")
+    if not paths:
         return spark.createDataFrame([], full)
-    return spark.read.schema(full).option("basePath", root).parquet(root)
+    return spark.read.schema(full).option("basePath", root).parquet(*paths.values())
 
 
 def compact(
@@ -110,9 +120,9 @@ def compact(
 ) -> int | None:
     """Fold every committed batch into a new snapshot folder; return its batch id.
 
-    The snapshot is written to a new folder (``snapshots/upto=N``) and only
-    counts once its write has committed, so readers never see a partial one
-    and the folders it was built from are never overwritten.
+    Each attempt writes a new folder (``snapshots/upto=N-...``), which counts
+    only once its write has completed. Readers never see a partial snapshot, and
+    a failed attempt does not stop the next one.
     """
     changes = read_changes_with_batch(spark, f"{root}/changes", base.schema)
     last = changes.agg(F.max("batch_id")).first()[0]
@@ -121,8 +131,8 @@ def compact(
         return previous
     start, pending = base, changes
     if previous is not None:
-        start = spark.read.schema(base.schema).parquet(f"{root}/snapshots/upto={previous}")
+        start = _read_snapshot(spark, root, previous, base.schema)
         pending = changes.filter(F.col("batch_id") > previous)
     pending = pending.filter(F.col("batch_id") <= last).drop("batch_id")
-    merge(start.unionByName(pending)).write.mode("errorifexists").parquet(f"{root}/snapshots/upto={last}")
+    merge(start.unionByName(pending)).write.parquet(f"{root}/snapshots/upto={last}-{uuid.uuid4().hex[:8]}")
     return int(last)
