@@ -3,12 +3,9 @@
 A payload is *usable* when its bytes are valid UTF-8 and the whole text, apart
 from JSON white space (space, tab, CR, LF) around it, is one JSON object.
 ``try_parse_json`` alone is not enough: it returns the first value of a text and
-ignores whatever follows it. Text after the object is detected exactly by
-counting brackets outside string literals, in the raw text and in the parsed
-value serialised again: any bracket after the object raises the raw count, and
-text without brackets after it stops the text from ending in ``}``. (A name
-repeated with an object or array value also changes the count; such a payload
-is treated as unusable.)
+ignores whatever follows it. So the text is parsed as the first element of an
+array that ends with the text's own hash: if the second element is that hash,
+the text was exactly one JSON value.
 """
 
 from __future__ import annotations
@@ -18,25 +15,13 @@ from pyspark.sql import functions as F
 
 JSON_WHITESPACE = " \t\r\n"
 
-_ESCAPE_PAIR = r"(?s)\\."
-_STRING_BODY = r'"[^"]*"'
+# White space of any kind at either end of a text.
+OUTER_SPACE = r"(?U)^\s+|\s+\z"
 
 # Reasons a message cannot be used, in the order they are tested.
 REASONS = ("null_value", "not_utf8", "not_json", "not_object")
 
 
-def _outside_strings(text: Column) -> Column:
-    """A JSON text with escape pairs and string literals removed."""
-    no_escapes = F.regexp_replace(text, _ESCAPE_PAIR, "")
-    return F.regexp_replace(no_escapes, _STRING_BODY, "")
-
-
-def _bracket_count(text: Column) -> Column:
-    """Number of brackets of a JSON text outside its string literals."""
-    bare = _outside_strings(text)
-    return F.length(bare) - F.length(F.translate(bare, "{}[]", ""))
-
-
 def json_kind(value: Column) -> Column:
     """JSON type of a VARIANT value: string, number, boolean, null, object, array.
 
@@ -59,42 +44,13 @@ def is_json_integer(value: Column) -> Column:
     return F.schema_of_variant(value).isin("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
-def parse_payload(text: Column) -> Column:
-    """Parse a JSON text into a VARIANT; NULL when it does not start with JSON."""
-    return F.try_parse_json(text)
-
-
-def whole_object(text: Column, parsed: Column, serialised: Column) -> Column:
-    """True when ``text`` is exactly one JSON object, white space aside."""
-    return (
-        parsed.isNotNull()
-        & serialised.startswith("{")
-        & F.rtrim(text, F.lit(JSON_WHITESPACE)).endswith("}")
-        & (_bracket_count(text) == _bracket_count(serialised))
-    )
-
-
-def whole_value(text: Column, serialised: Column) -> Column:
-    """True when ``text`` is exactly one JSON value of any type.
-
-    Wrapping the text in an array turns text after the value into either a
-    syntax error or a second element; brackets after it change the count.
-    """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    return (
-        wrapped.isNotNull()
-        & (F.try_variant_get(wrapped, "$[1]", "variant").isNull())
-        & (_bracket_count(text) == _bracket_count(serialised))
-    )
-
-
 def decode_payload(df: DataFrame, value: str = "value", repair_utf8: bool = False) -> DataFrame:
     """Add ``doc`` (VARIANT object, NULL unless usable), ``usable`` and ``reason``.
 
     With ``repair_utf8`` each invalid byte becomes U+FFFD before parsing, as a
     lenient string decoder does; otherwise invalid UTF-8 makes the payload
     unusable. The work is staged over separate projections so that the parse
-    and the serialisation run once per row and stay inside generated code.
+    runs once per row and stays inside generated code.
     """
     raw = F.col(value).cast("string")
     staged = df.withColumns(
@@ -103,26 +59,24 @@ def decode_payload(df: DataFrame, value: str = "value", repair_utf8: bool = Fals
             "_text": F.make_valid_utf8(raw) if repair_utf8 else raw,
         }
     )
-    parse_ok = F.lit(True) if repair_utf8 else F.col("_valid")
-    staged = staged.withColumn("_parsed", F.when(parse_ok, parse_payload(F.col("_text"))))
-    staged = staged.withColumn("_json", F.to_json("_parsed"))
-    text, parsed, serialised = F.col("_text"), F.col("_parsed"), F.col("_json")
+    text = F.col("_text")
+    staged = staged.withColumn("_hash", F.when(F.lit(repair_utf8) | F.col("_valid"), F.sha2(text, 256)))
     staged = staged.withColumn(
-        "usable", F.coalesce(whole_object(text, parsed, serialised), F.lit(False))
+        "_pair", F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), F.col("_hash"), F.lit('"]')))
     )
+    one_value = F.coalesce(F.try_variant_get("_pair", "$[1]", "string") == F.col("_hash"), F.lit(False))
+    staged = staged.withColumn("_whole", one_value)
+    is_object = F.ltrim(text, F.lit(JSON_WHITESPACE)).startswith("{")
+    staged = staged.withColumn("usable", F.col("_whole") & is_object)
     reason = (
         F.when(F.col(value).isNull(), "null_value")
         .when(F.lit(not repair_utf8) & ~F.col("_valid"), "not_utf8")
         .when(F.col("usable"), F.lit(None).cast("string"))
-        .when(parsed.isNull(), "not_json")
-        .when(serialised.startswith("{"), "not_json")
-        .when(whole_value(text, serialised), "not_object")
+        .when(F.col("_whole"), "not_object")
         .otherwise("not_json")
     )
-    staged = staged.withColumns(
-        {"doc": F.when(F.col("usable"), parsed), "reason": reason}
-    )
-    return staged.drop("_valid", "_text", "_parsed", "_json")
+    doc = F.when(F.col("usable"), F.try_variant_get("_pair", "$[0]", "variant"))
+    return staged.withColumns({"doc": doc, "reason": reason}).drop("_valid", "_text", "_hash", "_pair", "_whole")
 
 
 def keep_rows(df: DataFrame, condition: Column, columns: list) -> DataFrame:
@@ -167,11 +121,11 @@ def as_decimal(value: Column, precision: int = 38, scale: int = 10) -> Column:
 def as_integer(value: Column) -> Column:
     """A JSON integer, or a string that trimmed is only digits, as BIGINT."""
     s = F.try_variant_get(value, "$", "string")
-    trimmed = F.trim(s)
+    trimmed = F.regexp_replace(s, OUTER_SPACE, "")
     return (
         F.when(is_json_integer(value), F.try_variant_get(value, "$", "bigint"))
         .when(
-            (F.schema_of_variant(value) == "STRING") & trimmed.rlike(r"^[0-9]+$"),
+            (F.schema_of_variant(value) == "STRING") & trimmed.rlike(r"^[0-9]+\z"),
             trimmed.try_cast("bigint"),
         )
     )
@@ -182,7 +136,7 @@ def strict_json_integer(value: Column) -> Column:
     return F.when(is_json_integer(value), F.try_variant_get(value, "$", "bigint"))
 
 
-ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
+ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})\z"
 
 
 def as_instant(value: Column) -> Column:

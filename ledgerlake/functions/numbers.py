@@ -12,21 +12,21 @@ integers in plain digits, other numbers as the shortest round-trip decimal with
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.json import json_kind
+from ledgerlake.functions.json import OUTER_SPACE, json_kind
 
 _DIGITS = r"[0-9](?:_?[0-9])*"
 _DECIMAL = rf"(?:(?:{_DIGITS})?\.{_DIGITS}|{_DIGITS}\.?)(?:[eE][+-]?{_DIGITS})?"
 NUMERIC_TEXT = rf"^[+-]?(?:{_DECIMAL}|(?i:inf|infinity|nan))$"
 
-_OUTER_SPACE = r"(?U)^\s+|\s+$"
-
 
 def numeric_text_value(s: Column) -> Column:
     """DOUBLE value of numeric text, NULL when the text is not a number literal."""
-    trimmed = F.regexp_replace(s, _OUTER_SPACE, "")
+    trimmed = F.regexp_replace(s, OUTER_SPACE, "")
     return F.when(trimmed.rlike(r"^[+-]?(?i:nan)$"), F.lit(float("nan"))).when(
         trimmed.rlike(NUMERIC_TEXT),
         F.regexp_replace(trimmed, "_", "").try_cast("double"),
@@ -35,7 +35,7 @@ def numeric_text_value(s: Column) -> Column:
 
 def text_reads_as_number(s: Column) -> Column:
     """True when a string would be accepted by the lenient number reading."""
-    return F.regexp_replace(s, _OUTER_SPACE, "").rlike(NUMERIC_TEXT)
+    return F.regexp_replace(s, OUTER_SPACE, "").rlike(NUMERIC_TEXT)
 
 
 def lenient_amount(value: Column, missing_as: float = 0.0) -> Column:
@@ -71,19 +71,15 @@ def _shortest_sci(d: Column) -> Column:
     """|d| in scientific form with the fewest significant digits that read back
     as the same double.
 
-    Spark's own text of a double round-trips but on some JDKs carries up to a
-    few surplus digits, so the candidates are its digits less three, two and
-    one, then its full digits; ``coalesce`` keeps the first that round-trips.
+    Spark's own text of a double round-trips but on some JDKs carries surplus
+    digits, so every length up to its own is tried, and the shortest kept.
     """
     ad = F.abs(d)
     mantissa = F.regexp_extract(ad.cast("string"), r"^([0-9.]+)", 1)
     digits = F.regexp_replace(F.regexp_replace(mantissa, r"\.", ""), r"^0+|0+$", "")
-    n = F.greatest(F.length(digits), F.lit(1))
-    candidates = []
-    for fewer in (3, 2, 1):
-        text = _sci_text(ad, F.greatest(n - 1 - fewer, F.lit(0)))
-        candidates.append(F.when((n - fewer >= 1) & (text.try_cast("double") == ad), text))
-    return F.coalesce(*candidates, _sci_text(ad, n - 1))
+    most = F.greatest(F.length(digits), F.lit(1)) - 1
+    exact = F.filter(F.sequence(F.lit(0), most), lambda n: _sci_text(ad, n).try_cast("double") == ad)
+    return F.when(d.isNotNull(), _sci_text(ad, F.coalesce(F.array_min(exact), most)))
 
 
 def _sci_parts(sci: Column) -> tuple[Column, Column, Column]:
@@ -144,57 +140,63 @@ def with_float_text(df: DataFrame, source: str, out: str) -> DataFrame:
     return staged.withColumn(out, text).drop("_e", "_l", "_r", "_x")
 
 
-def cents_half_even(x: Column) -> Column:
-    """|x| in whole cents (BIGINT), rounded half-even on its exact binary value.
+def _fraction_cents(x: Column) -> Column:
+    """A fraction from 0 up to 1 in cents, rounded half-even on its exact binary value.
 
-    Scaling by a power of two is exact, so ``m = |x| * 2^k`` with
-    ``k = 53 - floor(log2 |x|)`` is an integer below 2^55, and ``100 m`` still
+    Scaling by a power of two is exact, so ``m = x * 2^k`` with
+    ``k = 53 - floor(log2 x)`` is an integer below 2^55, and ``100 m`` still
     fits a BIGINT. Shifting right by ``k`` gives the cents and the bits shifted
-    out decide the rounding exactly. Amounts below 0.001 round to 0; amounts
-    from 2^50 are rounded in DOUBLE, where every value is a multiple of 0.25.
+    out decide the rounding exactly. Fractions below 0.001 give 0.
     """
-    ax = F.abs(x)
-    k = (F.lit(53) - F.floor(F.log2(ax))).cast("int")
-    m = (ax * F.pow(F.lit(2.0), k)).cast("bigint")
-    prod = m * F.lit(100).cast("bigint")
+    k = (F.lit(53) - F.floor(F.log2(x))).cast("int")
+    prod = (x * F.pow(F.lit(2.0), k)).cast("bigint") * F.lit(100).cast("bigint")
     q = F.call_function("shiftright", prod, k)
     r = prod - F.call_function("shiftleft", q, k)
     half = F.call_function("shiftleft", F.lit(1).cast("bigint"), k - 1)
-    rounded = (
-        F.when(r > half, q + 1)
-        .when(r < half, q)
-        .otherwise(q + F.pmod(q, F.lit(2)))
-    )
-    return (
-        F.when(ax < 0.001, F.lit(0).cast("bigint"))
-        .when(ax >= F.lit(float(2**50)), F.bround(ax * 100, 0).cast("bigint"))
-        .otherwise(rounded)
-    )
+    rounded = F.when(r > half, q + 1).when(r < half, q).otherwise(q + F.pmod(q, F.lit(2)))
+    return F.when(x < 0.001, F.lit(0).cast("bigint")).otherwise(rounded)
+
+
+_HIGH_UNIT = 2**62
 
 
 def money_text(x: Column, width: int = 9) -> Column:
-    """``x`` with two decimals (exact half-even), right-aligned to ``width``, never cut."""
-    cents = cents_half_even(x)
-    body = F.concat(
-        F.when(x < 0, "-").otherwise(""),
-        F.floor(cents / 100).cast("bigint").cast("string"),
-        F.lit("."),
-        F.lpad(F.pmod(cents, F.lit(100)).cast("string"), 2, "0"),
+    """``x`` with two decimals (exact half-even), right-aligned to ``width``, never cut.
+
+    The whole part is put together as a DECIMAL from multiples of 2^62 and the
+    rest, both exact. From 2^125 on, beyond any DECIMAL, the digits after the
+    17th are zeros.
+    """
+    ax = F.abs(x)
+    high = F.floor(ax / float(_HIGH_UNIT))
+    rest = ax - high * float(_HIGH_UNIT)
+    low = F.floor(rest)
+    cents = _fraction_cents(rest - low)
+    whole = high.cast("decimal(19,0)") * F.lit(Decimal(_HIGH_UNIT)) + low + F.floor(cents / 100)
+    body = (
+        F.when(ax == float("inf"), "inf")
+        .when(ax >= float(2**125), F.format_string("%.2f", ax))
+        .otherwise(
+            F.concat(whole.cast("string"), F.lit("."), F.lpad(F.pmod(cents, F.lit(100)).cast("string"), 2, "0"))
+        )
     )
-    return F.format_string(f"%{width}s", body)
+    return F.format_string(f"%{width}s", F.concat(F.when(x < 0, "-").otherwise(""), body))
 
 
 _INTEGER_SCHEMAS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
+# VARIANT keeps an integer beyond 64 bits as a DECIMAL of 19 digits or more without a fraction.
+_LONG_INTEGER = r"^DECIMAL\((19|[23][0-9]),0\)$"
+
 
 def with_python_texts(df: DataFrame, texts: dict[str, tuple[Column, str | None]]) -> DataFrame:
     """Add one column per entry ``name: (variant, missing)`` with the value's text.
 
     Strings as sent, integers plain, other numbers as in :func:`with_float_text`,
     ``None`` for null, ``True``/``False`` for booleans, ``missing`` when the field
-    is absent, objects and arrays as their JSON text. The work is staged over separate projections (type, number, number text,
-    final text) so each step runs once per row and the generated code stays
-    small even for several fields.
+    is absent, objects and arrays as their JSON text. The work is staged over
+    separate projections (type, number, number text, final text) so each step
+    runs once per row and the generated code stays small even for several fields.
     """
     names = list(texts)
     staged = df.withColumns({f"_v_{n}": texts[n][0] for n in names})
@@ -231,6 +233,7 @@ def with_python_texts(df: DataFrame, texts: dict[str, tuple[Column, str | None]]
             .when(s == "VOID", "None")
             .when(s == "BOOLEAN", F.when(F.try_variant_get(v, "$", "boolean"), "True").otherwise("False"))
             .when(s.isin(*_INTEGER_SCHEMAS), F.try_variant_get(v, "$", "bigint").cast("string"))
+            .when(s.rlike(_LONG_INTEGER), F.to_json(v))
             .when(F.col(f"_d_{n}").isNotNull(), F.col(f"_f_{n}"))
             .otherwise(F.to_json(v))
         )

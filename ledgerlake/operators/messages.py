@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.json import decode_payload, field, json_kind, keep_rows
 from ledgerlake.sources.topic import distinct_messages
 
+
 def decode_messages(messages: DataFrame, repair_utf8: bool = False) -> DataFrame:
     """Add ``doc`` (VARIANT object, NULL unless usable), ``usable`` and ``reason``.
 
@@ -29,9 +30,9 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
     Reasons, tested in order: ``null_value``, ``not_utf8``, ``not_json`` (empty,
     truncated, trailing text, byte-order mark, any invalid JSON), ``not_object``.
     """
-    decoded = decode_messages(distinct_messages(messages))
-    return keep_rows(
-        decoded, ~F.col("usable"), ["partition", "offset", "timestamp", "reason", "value"]
+    decoded = decode_messages(messages)
+    return distinct_messages(
+        keep_rows(decoded, ~F.col("usable"), ["partition", "offset", "timestamp", "reason", "value"])
     )
 
 

@@ -9,6 +9,8 @@ costs one row per distinct amount, not one per sale.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from ledgerlake.operators.sales import first_sales
 from ledgerlake.plans.history import current_transactions
 from ledgerlake.session import prepare
 from ledgerlake.sources.stores import table_path
-from ledgerlake.sources.topic import distinct_messages, read_topic
+from ledgerlake.sources.topic import read_topic
 
 QUANTILES = (0.5, 0.9, 0.99)
 TARGET_SHARE = 0.15
@@ -31,16 +33,29 @@ def _amounts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _value_counts(amounts: DataFrame, keys: list[str]) -> DataFrame:
-    """Per group and distinct amount: count, running count and group size."""
-    counted = amounts.groupBy(*keys, "amount").agg(F.count(F.lit(1)).alias("c"))
-    w = Window.partitionBy(*keys)
-    running = w.orderBy("amount").rowsBetween(Window.unboundedPreceding, 0)
-    return counted.select(
-        *keys,
-        "amount",
-        "c",
-        F.sum("c").over(running).alias("cum"),
-        F.sum("c").over(w).alias("n"),
+    """Per group and distinct amount: count, running count and group size.
+
+    Amounts fall into bands of about half a percent in width. The running count
+    adds up the bands below, then the amounts inside the band, so no task sorts
+    all amounts of a group; the band count of a group has a fixed bound.
+    """
+    band = F.floor(F.signum("amount") * F.log1p(F.abs("amount")) * 200).alias("band")
+    counted = amounts.groupBy(*keys, "amount").agg(F.count(F.lit(1)).alias("c")).select("*", band)
+    group = Window.partitionBy(*keys)
+    below = group.orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
+    bands = (
+        counted.groupBy(*keys, "band")
+        .agg(F.sum("c").alias("in_band"))
+        .select(
+            *[F.col(k).alias("_" + k) for k in [*keys, "band"]],
+            F.coalesce(F.sum("in_band").over(below), F.lit(0)).alias("below"),
+            F.sum("in_band").over(group).alias("n"),
+        )
+    )
+    same = [F.col(k).eqNullSafe(F.col("_" + k)) for k in [*keys, "band"]]
+    inside = Window.partitionBy(*keys, "band").orderBy("amount").rowsBetween(Window.unboundedPreceding, 0)
+    return counted.join(bands, same).select(
+        *keys, "amount", "c", (F.col("below") + F.sum("c").over(inside)).alias("cum"), "n"
     )
 
 
@@ -146,7 +161,7 @@ def sampled_revenue_estimate(
 def _sales(spark: SparkSession, folder: str) -> DataFrame:
     prepare(spark)
     topic = read_topic(spark, table_path(folder, "sales_topic"))
-    return first_sales(distinct_messages(topic)).filter(F.col("id_cliente").isNotNull())
+    return first_sales(topic).filter(F.col("id_cliente").isNotNull())
 
 
 def approx_distinct_customers_daily(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
@@ -158,18 +173,19 @@ def approx_distinct_customers_daily(spark: SparkSession, folder: str, rsd: float
 
 
 def heavy_hitter_customers(spark: SparkSession, folder: str, support: float = 0.01) -> DataFrame:
-    """Customers with at least ``support`` of all sales, and their sale counts.
+    """Customers with at least ``support`` of all sales, and their estimated sale counts.
 
-    Counting is a single aggregation with a map-side combine: each task holds
-    one counter per customer it has seen and spills if needed, and only the
-    per-task counts cross the network. The counts are exact, so they meet any
-    error bound.
+    One pass with a frequent-items sketch per task, whose size is fixed by
+    ``support``. An estimate is never too low, and too high by at most about a
+    fortieth of ``support`` times all sales.
     """
-    sales = _sales(spark, folder)
-    per = sales.groupBy("id_cliente").agg(F.count(F.lit(1)).alias("c"))
-    total = sales.agg(F.count(F.lit(1)).alias("N"))
+    top, tracked = math.ceil(2 / support), math.ceil(100 / support)
+    summary = _sales(spark, folder).agg(
+        F.count(F.lit(1)).alias("N"),
+        F.call_function("approx_top_k", F.col("id_cliente"), F.lit(top), F.lit(tracked)).alias("top"),
+    )
     return (
-        per.crossJoin(total)
-        .filter(F.col("c") >= F.lit(support) * F.col("N"))
-        .select("id_cliente", F.col("c").cast("double").alias("est_sales"))
+        summary.select("N", F.inline("top"))
+        .filter(F.col("count") >= F.lit(support) * F.col("N"))
+        .select(F.col("item").alias("id_cliente"), F.col("count").cast("double").alias("est_sales"))
     )

@@ -89,11 +89,16 @@ def first_and_final(spark: SparkSession, folder: str, names: list[str]) -> DataF
 
 
 def _json_equal(a, b):
-    """Equality of two VARIANT values as parsed JSON: numbers by value."""
+    """Equality of two VARIANT values as parsed JSON: numbers by value.
+
+    Numbers written in digits are kept exactly and compare by their normal
+    text; one with an exponent or over 38 digits is a DOUBLE and compares as one.
+    """
     ka, kb = json_kind(a), json_kind(b)
+    inexact = (F.schema_of_variant(a) == "DOUBLE") | (F.schema_of_variant(b) == "DOUBLE")
     return (
         F.when(ka != kb, F.lit(False))
-        .when(ka == "number", F.try_variant_get(a, "$", "decimal(38,10)") == F.try_variant_get(b, "$", "decimal(38,10)"))
+        .when((ka == "number") & inexact, F.try_variant_get(a, "$", "double") == F.try_variant_get(b, "$", "double"))
         .otherwise(F.to_json(a) == F.to_json(b))
     )
 

@@ -27,7 +27,7 @@ from ledgerlake.operators.messages import (
 )
 from ledgerlake.session import fresh_run_dir, prepare
 from ledgerlake.sources.stores import read_history_docs, table_path
-from ledgerlake.sources.topic import distinct_messages, read_topic
+from ledgerlake.sources.topic import POSITION, distinct_messages, read_topic
 
 
 def _topic(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,10 +56,13 @@ def write_quarantine(rejected: DataFrame, path: str) -> None:
 
 def reject_reasons_by_partition(spark: SparkSession, folder: str) -> DataFrame:
     """Unusable messages per partition and reason, with their share and keyed count."""
-    decoded = decode_messages(distinct_messages(_topic(spark, folder)))
-    per_partition = decoded.groupBy("partition", "reason").agg(
+    decoded = decode_messages(_topic(spark, folder))
+    messages = distinct_messages(
+        decoded.select("partition", "offset", "reason", F.col("key").isNotNull().cast("int").alias("has_key"))
+    )
+    per_partition = messages.groupBy("partition", "reason").agg(
         F.count(F.lit(1)).alias("messages"),
-        F.count("key").alias("keyed"),
+        F.sum("has_key").alias("keyed"),
     )
     totals = per_partition.groupBy("partition").agg(F.sum("messages").alias("_all"))
     return (
@@ -79,19 +82,21 @@ def ingest_counts(spark: SparkSession, folder: str) -> DataFrame:
     """One row: landed rows, messages, usable, rejected, documents, categories."""
     topic = _topic(spark, folder)
     history = read_history_docs(spark, table_path(folder, "history_docs"))
-    decoded = decode_messages(distinct_messages(topic))
-    message_counts = decoded.agg(
+    per_message = decode_messages(topic).groupBy("partition", "offset").agg(
+        F.count(F.lit(1)).alias("copies"), F.max("usable").alias("usable")
+    )
+    message_counts = per_message.agg(
+        F.coalesce(F.sum("copies"), F.lit(0)).alias("landed_rows"),
         F.count(F.lit(1)).alias("messages"),
-        F.count(F.when(F.col("usable"), 1)).alias("usable"),
+        F.count_if("usable").alias("usable"),
     )
-    landed = topic.agg(F.count(F.lit(1)).alias("landed_rows"))
     groups = latest_values(merge_rows(history, topic), ["categoria"])
     # A group's category compares as JSON text, so null and missing fall together.
     group_counts = groups.agg(
         F.count(F.lit(1)).alias("documents"),
         F.count_distinct(F.coalesce(F.to_json("categoria"), F.lit("null"))).alias("categories"),
     )
-    return landed.crossJoin(message_counts).crossJoin(group_counts).select(
+    return message_counts.crossJoin(group_counts).select(
         "landed_rows",
         "messages",
         "usable",
@@ -103,10 +108,12 @@ def ingest_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def field_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Top-level field names and JSON value types seen in usable payloads."""
-    usable = usable_messages(distinct_messages(_topic(spark, folder)))
-    entries = usable.select("timestamp", F.explode(object_entries(F.col("doc"))).alias("field", "value"))
+    entries = usable_messages(_topic(spark, folder)).select(
+        *POSITION, "timestamp", F.explode(object_entries(F.col("doc"))).alias("field", "value")
+    )
     return (
-        entries.select("field", json_kind(F.col("value")).alias("json_type"), "timestamp")
+        entries.select(*POSITION, "timestamp", "field", json_kind(F.col("value")).alias("json_type"))
+        .distinct()
         .groupBy("field", "json_type")
         .agg(F.count(F.lit(1)).alias("messages"), F.min("timestamp").alias("first_seen"))
     )
@@ -114,7 +121,7 @@ def field_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 def amount_type_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Usable messages whose amount is present but not a JSON number."""
-    usable = usable_messages(distinct_messages(_topic(spark, folder)))
+    usable = usable_messages(_topic(spark, folder))
     staged = usable.select(
         "partition",
         "offset",
@@ -122,7 +129,7 @@ def amount_type_anomalies(spark: SparkSession, folder: str) -> DataFrame:
         field(F.col("doc"), "valor_total").alias("_amount"),
     ).withColumn("json_type", json_kind(F.col("_amount")))
     odd = staged.filter(F.col("json_type").isNotNull() & (F.col("json_type") != "number"))
-    return odd.select(
+    anomalies = odd.select(
         "partition",
         "offset",
         as_text(F.col("_id")).alias("id_transacao"),
@@ -138,28 +145,36 @@ def amount_type_anomalies(spark: SparkSession, folder: str) -> DataFrame:
             )
         ).alias("reads_as_number"),
     )
+    return distinct_messages(anomalies)
 
 
 def replayed_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Payloads sent more than once: copies, partitions and time span of each."""
-    messages = distinct_messages(_topic(spark, folder)).filter(F.col("value").isNotNull())
-    groups = messages.groupBy("value").agg(
+    decoded = decode_messages(_topic(spark, folder).filter(F.col("value").isNotNull()))
+    messages = distinct_messages(
+        decoded.select(
+            *POSITION,
+            "timestamp",
+            F.sha2("value", 256).alias("payload"),
+            as_text(field(F.col("doc"), "id_transacao")).alias("id_transacao"),
+        )
+    )
+    groups = messages.groupBy("payload").agg(
         F.min(F.struct("timestamp", "partition", "offset")).alias("first"),
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct("partition").alias("partitions"),
         F.min("timestamp").alias("first_timestamp"),
         F.max("timestamp").alias("last_timestamp"),
+        F.max("id_transacao").alias("id_transacao"),
     )
-    # The payload is decoded once per group; ``doc`` is NULL unless usable.
-    decoded = decode_messages(groups.filter(F.col("copies") >= 2))
-    return decoded.select(
+    return groups.filter(F.col("copies") >= 2).select(
         F.col("first.partition").alias("first_partition"),
         F.col("first.offset").alias("first_offset"),
         "copies",
         "partitions",
         "first_timestamp",
         "last_timestamp",
-        as_text(field(F.col("doc"), "id_transacao")).alias("id_transacao"),
+        "id_transacao",
     )
 
 
@@ -183,7 +198,7 @@ def landing_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Usable messages appended more than an hour after their own event time."""
-    usable = usable_messages(distinct_messages(_topic(spark, folder)))
+    usable = usable_messages(_topic(spark, folder))
     staged = usable.select(
         "partition",
         "offset",
@@ -192,7 +207,7 @@ def late_messages(spark: SparkSession, folder: str) -> DataFrame:
         F.col("timestamp").alias("append_time"),
     )
     lag_us = F.unix_micros("append_time") - F.unix_micros("event_time")
-    return staged.filter(F.col("event_time").isNotNull() & (lag_us > F.lit(3_600_000_000))).select(
+    late = staged.filter(F.col("event_time").isNotNull() & (lag_us > F.lit(3_600_000_000))).select(
         "partition",
         "offset",
         "id_transacao",
@@ -200,11 +215,12 @@ def late_messages(spark: SparkSession, folder: str) -> DataFrame:
         "append_time",
         F.floor(lag_us / F.lit(1_000_000)).cast("bigint").alias("lag_seconds"),
     )
+    return distinct_messages(late)
 
 
 def partition_routing_check(spark: SparkSession, folder: str, partitions: int = 3) -> DataFrame:
     """Keyed messages outside their key's partition, or whose key is not the customer."""
-    keyed = distinct_messages(_topic(spark, folder)).filter(F.col("key").isNotNull())
+    keyed = _topic(spark, folder).filter(F.col("key").isNotNull())
     decoded = decode_messages(keyed)
     cust = field(F.col("doc"), "id_cliente")
     cust_text = (
@@ -221,16 +237,17 @@ def partition_routing_check(spark: SparkSession, folder: str, partitions: int =
             F.coalesce(cust_text == F.col("key").cast("string"), F.lit(False)),
         ).alias("customer_ok"),
     ).withColumn("partition_ok", F.col("partition") == F.col("expected_partition"))
-    return keep_rows(
+    misrouted = keep_rows(
         checked,
         ~F.col("partition_ok") | ~F.coalesce(F.col("customer_ok"), F.lit(True)),
         ["partition", "offset", "key", "expected_partition", "partition_ok", "customer_ok"],
     )
+    return distinct_messages(misrouted)
 
 
 def hot_key_share(spark: SparkSession, folder: str, top: int = 20) -> DataFrame:
     """The keys carrying the most messages, with their share and partitions."""
-    messages = distinct_messages(_topic(spark, folder))
+    messages = distinct_messages(_topic(spark, folder).select(*POSITION, "key"))
     per_key = messages.groupBy("key").agg(
         F.count(F.lit(1)).alias("messages"), F.count_distinct("partition").alias("partitions")
     )
@@ -251,7 +268,8 @@ def hot_key_share(spark: SparkSession, folder: str, top: int = 20) -> DataFrame:
 
 def partition_load(spark: SparkSession, folder: str) -> DataFrame:
     """Per partition: messages, bytes, keys, offset and time range, busiest key share."""
-    messages = distinct_messages(_topic(spark, folder))
+    size = F.octet_length("value").alias("size")
+    messages = distinct_messages(_topic(spark, folder).select(*POSITION, "timestamp", "key", size))
     per_key = (
         messages.filter(F.col("key").isNotNull())
         .groupBy("partition", "key")
@@ -261,8 +279,8 @@ def partition_load(spark: SparkSession, folder: str) -> DataFrame:
     )
     base = messages.groupBy("partition").agg(
         F.count(F.lit(1)).alias("messages"),
-        F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("bigint").alias("value_bytes"),
-        F.count(F.when(F.col("value").isNull(), 1)).alias("null_values"),
+        F.coalesce(F.sum("size"), F.lit(0)).cast("bigint").alias("value_bytes"),
+        F.count(F.when(F.col("size").isNull(), 1)).alias("null_values"),
         F.min("offset").alias("min_offset"),
         F.max("offset").alias("max_offset"),
         F.min("timestamp").alias("first_timestamp"),

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.sources.topic import spread
 
 HISTORY_COLUMNS = ["doc_id", "id_transacao", "document"]
 ALERT_COLUMNS = [
@@ -21,7 +20,7 @@ SUMMARY_COLUMNS = ["categoria", "total_faturado", "qtd_transacoes", "atualizado_
 
 def read_history_docs(spark: SparkSession, path: str) -> DataFrame:
     """History export: ``doc_id``, ``id_transacao`` and the document as JSON text."""
-    return spread(spark.read.parquet(path).select(*HISTORY_COLUMNS))
+    return spark.read.parquet(path).select(*HISTORY_COLUMNS)
 
 
 def read_alert_keyspace(spark: SparkSession, path: str) -> DataFrame:

@@ -6,7 +6,7 @@ with a broker, :func:`read_kafka_stream` subscribes to it directly.
 
 A message is identified by ``(partition, offset)``. The landing may write a
 message twice; such rows are identical copies, so every operator that counts
-messages first takes distinct positions, and every merge is written so that a
+messages takes distinct positions before it does, and every merge is written so that a
 repeated row cannot change its result.
 """
 
@@ -43,22 +43,9 @@ TOPIC_SCHEMA = StructType(
 POSITION = ["partition", "offset"]
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Use every core on a scan that yields fewer splits than the cluster has.
-
-    A large landed table already has at least as many splits as cores and is
-    returned unchanged, so this never adds a shuffle at scale; a small table in
-    one file is spread round-robin, which costs little.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
-
-
 def read_topic(spark: SparkSession, path: str) -> DataFrame:
     """Read the landed topic as a batch DataFrame."""
-    return spread(spark.read.schema(TOPIC_SCHEMA).parquet(path))
+    return spark.read.schema(TOPIC_SCHEMA).parquet(path)
 
 
 def _stream_path(path: str) -> str:
@@ -106,21 +93,14 @@ def read_kafka_stream(
     )
 
 
-def distinct_messages(df: DataFrame) -> DataFrame:
+def distinct_messages(rows: DataFrame) -> DataFrame:
     """One row per (partition, offset); landed copies are identical rows.
 
-    Only the 12-byte positions are shuffled to find the positions landed more
-    than once. Rows at other positions pass through untouched (an anti join
-    that adaptive execution turns into a broadcast when the repeated set is
-    measured small), and only the repeated rows are deduplicated, with a
-    map-side combine, so a position copied very many times costs one row per
-    task in the shuffle.
+    Filter and project first, then call this: the rows are shuffled as they
+    are, so they should hold the few narrow columns that are still needed and
+    not the payload. Copies are dropped on the map side too.
     """
-    positions = df.groupBy(*POSITION).agg(F.count(F.lit(1)).alias("_copies"))
-    repeated = positions.filter(F.col("_copies") > 1).select(*POSITION)
-    single = df.join(repeated, POSITION, "left_anti")
-    copies = df.join(repeated, POSITION, "left_semi").dropDuplicates(POSITION)
-    return single.unionByName(copies)
+    return rows.dropDuplicates(POSITION)
 
 
 def land_topic(messages: DataFrame, path: str, files: int) -> None:

@@ -7,9 +7,7 @@ is associative and each batch folder is overwritten on retry, every job takes
 effect once per message across restarts, retries and replays, and its result
 does not depend on how the input was split into micro-batches.
 
-Each micro-batch is spread over the cluster's cores when its source splits
-are fewer (a topic with three partitions, one landed file), since decoding
-is the expensive step. Jobs run with ``trigger(availableNow=True)`` so a scheduler can start them,
+Jobs run with ``trigger(availableNow=True)`` so a scheduler can start them,
 let them drain what has arrived, and stop; a long-running deployment uses a
 processing-time trigger with the same handlers.
 """
@@ -29,7 +27,7 @@ from ledgerlake.operators import alerts as al
 from ledgerlake.operators import history as hist
 from ledgerlake.operators.messages import document_rows, message_rows, rejected_messages
 from ledgerlake.operators.sales import reduce_first, sale_candidates, typed_sales
-from ledgerlake.sources.topic import distinct_messages, spread
+from ledgerlake.sources.topic import distinct_messages
 from ledgerlake.streaming import store
 
 log = logging.getLogger(__name__)
@@ -94,7 +92,6 @@ def history_handler(root: str) -> Handler:
     quarantine the unusable ones under ``quarantine/batch_id=N``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = spread(batch)
         changes = hist.merge_field_rows(hist.field_rows(message_rows(batch)))
         store.write_batch(changes, f"{root}/changes", batch_id)
         store.write_batch(rejected_messages(batch), f"{root}/quarantine", batch_id)
@@ -121,12 +118,13 @@ def read_history(spark: SparkSession, history_docs: DataFrame, root: str) -> Dat
 
 # --- alerts ----------------------------------------------------------------
 
-def alert_handler(root: str, ttl_seconds: int = al.TTL_SECONDS) -> Handler:
+def alert_handler(
+    root: str, ttl_seconds: int = al.TTL_SECONDS, threshold: float = al.THRESHOLD
+) -> Handler:
     """Upsert a micro-batch's alerts and write one log line per alert message."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = spread(batch)
-        alerts = al.alert_messages(distinct_messages(batch)).persist()
+        alerts = distinct_messages(al.alert_messages(batch, threshold)).persist()
         try:
             changes = al.merge_alert_writes(al.alert_writes(alerts, ttl_seconds))
             store.write_batch(changes, f"{root}/changes", batch_id)
@@ -184,7 +182,6 @@ def sales_handler(root: str, after: Callable[[SparkSession, DataFrame, int], Non
     """Keep the first sale of every transaction; optionally act on each batch."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = spread(batch)
         store.write_batch(_sales_changes(batch), f"{root}/changes", batch_id)
         if after is not None:
             after(batch.sparkSession, _sales_changes(batch), batch_id)
