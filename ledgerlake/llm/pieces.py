@@ -9,10 +9,11 @@ they came from, byte for byte.
 
 from __future__ import annotations
 
-import heapq
 import os
 import re
 from collections.abc import Sequence
+from heapq import heapify, heappop, heappush
+from operator import add
 
 import numpy as np
 import pandas as pd
@@ -39,7 +40,7 @@ class _Words(dict):
         if len(word) > 2 and word[-1] in self.encoder.free_marks and word[-2].isalpha():
             ids = self[word[:-1]] + self[word[-1]]
         else:
-            ids = np.array(self.encoder.segment(word), dtype="<i4").tobytes()
+            ids = self.encoder.segment(word)
         self[word] = ids
         return ids
 
@@ -51,53 +52,57 @@ class PieceEncoder:
         vocabulary = SentencePieceProcessor(model_file=model)
         size = vocabulary.get_piece_size()
         special = [vocabulary.is_byte(i) or vocabulary.is_control(i) or vocabulary.is_unknown(i) for i in range(size)]
-        self.ids = {vocabulary.id_to_piece(i).replace("▁", " "): i for i in range(size) if not special[i]}
-        best_first = sorted(self.ids, key=lambda name: (-vocabulary.get_score(self.ids[name]), self.ids[name]))
-        self.ranks = {name: rank for rank, name in enumerate(best_first)}
-        self.bytes = [vocabulary.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.surfaces = {i: name.encode() for name, i in self.ids.items()}
-        self.surfaces |= {i: bytes([b]) for b, i in enumerate(self.bytes)}
-        joined = {b for name in self.ids for a, b in zip(name, name[1:], strict=False) if a.isalpha()}
+        ids = {vocabulary.id_to_piece(i).replace("▁", " "): i for i in range(size) if not special[i]}
+        best_first = sorted(ids, key=lambda name: (-vocabulary.get_score(ids[name]), ids[name]))
+        self.ranks = {name: rank << 32 for rank, name in enumerate(best_first)}
+        self.sizes = [len(name) for name in best_first]
+        self.codes = {name: i.to_bytes(4, "little") for name, i in ids.items()}
+        single = [vocabulary.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
+        self.bytes = [i.to_bytes(4, "little") for i in single]
+        self.surfaces = {i: name.encode() for name, i in ids.items()} | {i: bytes([b]) for b, i in enumerate(single)}
+        joined = {b for name in ids for a, b in zip(name, name[1:], strict=False) if a.isalpha()}
         self.free_marks = set(MARKS) - joined
         self.limit, self.seed = int(dropout * (1 << 24)), seed
         self.words = _Words(self)
 
-    def segment(self, word: str) -> list[int]:
-        """The ids of one word."""
-        parts: list[str | None] = list(word)
-        after, before = [*range(1, len(parts)), -1], [*range(-1, len(parts) - 1)]
-        ranks, limit = self.ranks, self.limit
+    def segment(self, word: str) -> bytes:
+        """The ids of one word, as little-endian 32-bit integers.
+
+        A part is known by the place where it starts; ``after`` holds the start
+        of the next one. Places that start no part any more point at the end.
+        """
+        end = len(word)
+        after, before = [*range(1, end + 1), 0], [*range(-1, end)]
+        rank_of, sizes, limit = self.ranks.get, self.sizes, self.limit
         key = xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass"), self.seed)
-        agenda = []  # rank of the merged piece, then place of its left part
-        for left in range(len(parts) - 1):
-            if (rank := ranks.get(parts[left] + parts[left + 1])) is not None:
-                agenda.append(rank << 32 | left)
-        heapq.heapify(agenda)
+        pairs = enumerate(map(rank_of, map(add, word, word[1:])))
+        agenda = [rank | left for left, rank in pairs if rank is not None]  # rank of the merged piece, place of its left part
+        heapify(agenda)
         while agenda:
-            candidate = heapq.heappop(agenda)
+            candidate = heappop(agenda)
             left = candidate & 0xFFFFFFFF
             right = after[left]
-            if parts[left] is None or right < 0:
-                continue
-            piece = parts[left] + parts[right]
-            if ranks.get(piece) != candidate >> 32:
+            following = after[right]
+            if following - left != sizes[candidate >> 32]:
                 continue  # one of the parts has been merged meanwhile
             if limit and ((key ^ candidate) * 0xD6E8FEB86659FD93 >> 40) & 0xFFFFFF < limit:
                 continue
-            parts[left], parts[right] = piece, None
-            after[left] = following = after[right]
-            if following >= 0:
+            after[left], after[right] = following, end
+            if following < end:
                 before[following] = left
-                if (rank := ranks.get(piece + parts[following])) is not None:
-                    heapq.heappush(agenda, rank << 32 | left)
-            if (previous := before[left]) >= 0 and (rank := ranks.get(parts[previous] + piece)) is not None:
-                heapq.heappush(agenda, rank << 32 | previous)
-        out: list[int] = []
-        for part in parts:
-            if part is not None:
-                one = self.ids.get(part)
-                out.extend([one] if one is not None else [self.bytes[b] for b in part.encode("utf-8", "surrogatepass")])
-        return out
+                if (rank := rank_of(word[left : after[following]])) is not None:
+                    heappush(agenda, rank | left)
+            if left and (rank := rank_of(word[before[left] : following])) is not None:
+                heappush(agenda, rank | before[left])
+        out, left = [], 0
+        while left < end:
+            part = word[left : after[left]]
+            out.append(self.codes.get(part) or self._spelled(part))
+            left = after[left]
+        return b"".join(out)
+
+    def _spelled(self, part: str) -> bytes:
+        return b"".join([self.bytes[b] for b in part.encode("utf-8", "surrogatepass")])
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text, which gets a space in front as the vocabulary expects."""
