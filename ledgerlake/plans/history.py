@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.json import as_text, field, json_kind
+from ledgerlake.functions.json import as_decimal, as_number, as_text, field, json_kind
 from ledgerlake.functions.text import OFFICIAL_CATEGORIES, canonical_text, with_canonical
 from ledgerlake.operators import history as hist
 from ledgerlake.operators.revenue import UNKNOWN_CATEGORY, category_label, revenue_by_category
-from ledgerlake.session import fresh_run_dir, prepare
+from ledgerlake.session import fresh_run_dir, prepare, written
 from ledgerlake.sources.stores import read_category_summary, read_history_docs, table_path
 from ledgerlake.sources.topic import read_topic
 
@@ -249,3 +249,67 @@ __all__ = [
     "revenue_shift_from_corrections",
     "stale_summary_categories",
 ]
+
+
+def product_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Units, revenue and transactions per product, from the item lists of the merged history.
+
+    An item needs a text ``sku``, a whole ``qtd`` and a ``preco``; other list
+    elements are skipped.
+    """
+    history, topic = inputs(spark, folder)
+    lists = hist.latest_values(hist.merge_rows(history, topic), ["itens"])
+    item = lists.select("id", F.explode(F.try_variant_get("itens", "$", "array<variant>")).alias("item"))
+    items = item.select(
+        "id",
+        as_text(field(F.col("item"), "sku")).alias("sku"),
+        as_decimal(field(F.col("item"), "qtd"), 25, 10).alias("qtd"),
+        as_decimal(field(F.col("item"), "preco"), 25, 10).alias("preco"),
+    ).filter("sku is not null and preco is not null and qtd = floor(qtd)")
+    units = F.col("qtd").cast("decimal(12,0)")
+    per_transaction = items.groupBy("id", "sku").agg(
+        F.sum(units).alias("units"), F.sum(units * F.col("preco")).alias("revenue")
+    )
+    return per_transaction.groupBy("sku").agg(
+        F.sum("units").cast("bigint").alias("units"),
+        F.round(F.sum("revenue"), 2).cast("decimal(20,2)").alias("revenue"),
+        F.count(F.lit(1)).alias("transactions"),
+    )
+
+
+def transaction_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Write and return every version of each transaction's amount and category.
+
+    The document and then each message are merged field by field; a version
+    starts where the amount or the category differs from the state before.
+    Landed copies leave the state as it is, so they start none.
+    """
+    history, topic = inputs(spark, folder)
+    amount, category = field(F.col("doc"), "valor_total"), field(F.col("doc"), "categoria")
+    steps = hist.merge_rows(history, topic).filter(F.col("id").isNotNull()).select(
+        F.col("id").alias("id_transacao"),
+        "ord",
+        "seen",
+        F.when(amount.isNotNull(), F.struct(as_number(amount).alias("v"))).alias("a"),
+        F.when(category.isNotNull(), F.struct(as_text(category).alias("v"))).alias("c"),
+    )
+    in_order = Window.partitionBy("id_transacao").orderBy("ord")
+    states = steps.select(
+        "id_transacao",
+        "ord",
+        "seen",
+        F.struct(
+            F.last("a", ignorenulls=True).over(in_order)["v"].alias("amount"),
+            F.last("c", ignorenulls=True).over(in_order)["v"].alias("categoria"),
+        ).alias("state"),
+    )
+    starts = states.withColumn("before", F.lag("state").over(in_order)).filter(~F.col("state").eqNullSafe(F.col("before")))
+    versions = starts.select(
+        "id_transacao",
+        F.row_number().over(in_order).alias("version"),
+        "state.amount",
+        "state.categoria",
+        F.col("seen").alias("valid_from"),
+        F.lead("seen").over(in_order).alias("valid_to"),
+    )
+    return written(versions, "transaction-versions")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.json import field
 from ledgerlake.operators import revenue as rev
 from ledgerlake.plans.history import current_transactions
-from ledgerlake.session import fresh_run_dir, prepare
+from ledgerlake.session import fresh_run_dir, prepare, written
 from ledgerlake.sources.stores import read_category_summary, read_history_docs, table_path
 
 log = logging.getLogger(__name__)
@@ -28,18 +28,18 @@ def stored_summary_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def fresh_summary(history_docs: DataFrame) -> DataFrame:
+def fresh_summary(history_docs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Revenue per category straight from the history store's documents.
 
     The store keeps one document per transaction id, so each document is a
-    group and no merge is needed.
+    group and no merge is needed. Columns ``by`` keep several stores apart.
     """
     doc = F.try_parse_json("document")
     groups = history_docs.select(
-        field(doc, "categoria").alias("categoria"), field(doc, "valor_total").alias("valor_total")
+        *by, field(doc, "categoria").alias("categoria"), field(doc, "valor_total").alias("valor_total")
     )
     # Wide totals, so the table's range check can report an overflow itself.
-    return rev.revenue_by_category(groups, precision=38)
+    return rev.revenue_by_category(groups, precision=38, by=by)
 
 
 def revenue_ranking(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,7 +112,7 @@ def refresh_summary(
     :class:`SummaryConstraintError` before writing when a label exceeds 100
     characters or a total reaches 10^12.
     """
-    fresh = fresh_summary(history_docs)
+    fresh = written(fresh_summary(history_docs), "fresh-summary")
     if fresh.isEmpty():
         log.info("history is empty; summary left unchanged")
         return False

@@ -119,14 +119,20 @@ def read_history(spark: SparkSession, history_docs: DataFrame, root: str) -> Dat
 # --- alerts ----------------------------------------------------------------
 
 def alert_handler(
-    root: str, ttl_seconds: int = al.TTL_SECONDS, threshold: float = al.THRESHOLD
+    root: str, ttl_seconds: int = al.TTL_SECONDS, threshold: float = al.THRESHOLD, swept_at: str | None = None
 ) -> Handler:
-    """Upsert a micro-batch's alerts and write one log line per alert message."""
+    """Upsert a micro-batch's alerts and write one log line per alert message.
+
+    After a sweep, ``swept_at`` keeps messages that had expired by then from
+    bringing their keys back.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         alerts = distinct_messages(al.alert_messages(batch, threshold)).persist()
         try:
             changes = al.merge_alert_writes(al.alert_writes(alerts, ttl_seconds))
+            if swept_at is not None:
+                changes = al.live_alerts(changes, swept_at)
             store.write_batch(changes, f"{root}/changes", batch_id)
             al.alert_log_lines(alerts).write.mode("overwrite").text(
                 store.batch_path(f"{root}/log", batch_id)
@@ -143,6 +149,18 @@ def compact_alerts(spark: SparkSession, keyspace: DataFrame, root: str) -> int |
     return store.compact(spark, al.merge_alert_writes(al.stored_alert_writes(keyspace)), root, al.merge_alert_writes)
 
 
+def sweep_alerts(spark: SparkSession, keyspace: DataFrame, root: str, as_of: str) -> None:
+    """Drop the alerts that have expired by ``as_of`` from the store under ``root``.
+
+    The live ones are written as a new snapshot, and the old rows go only once
+    it is complete, so a sweep that is cut off loses nothing.
+    """
+    base = al.merge_alert_writes(al.stored_alert_writes(keyspace))
+    live = F.col("expires_at") > F.lit(as_of).cast("timestamp")
+    store.compact(spark, base, root, al.merge_alert_writes, keep=live)
+    store.drop_superseded(spark, root)
+
+
 def read_alerts(spark: SparkSession, keyspace: DataFrame, root: str) -> DataFrame:
     """The alert store: latest write per key, expired keys included."""
     base = al.merge_alert_writes(al.stored_alert_writes(keyspace))

@@ -16,13 +16,17 @@ at 0 with a new checkpoint, so a new checkpoint needs a new root.
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+#: Batch folders written by this process, the only ones that it may delete.
+OWN_BATCHES: set[str] = set()
+
 
 def batch_path(root: str, batch_id: int) -> str:
     """Folder of one micro-batch's changes."""
@@ -32,6 +36,7 @@ def batch_path(root: str, batch_id: int) -> str:
 def write_batch(changes: DataFrame, root: str, batch_id: int) -> None:
     """Write (or, on retry, replace) one micro-batch's changes."""
     changes.write.mode("overwrite").parquet(batch_path(root, batch_id))
+    OWN_BATCHES.add(batch_path(root, batch_id))
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -69,7 +74,7 @@ def completed(spark: SparkSession, root: str, prefix: str) -> dict[int, str]:
     found = {}
     for name in sorted(_list_children(spark, root)):
         if name.startswith(prefix) and path_exists(spark, f"{root}/{name}/_SUCCESS"):
-            found[int(name.removeprefix(prefix).split("-")[0])] = f"{root}/{name}"
+            found[int(name.removeprefix(prefix).split("_")[0])] = f"{root}/{name}"
     return found
 
 
@@ -91,7 +96,7 @@ def merged_view(
     """The latest snapshot (or ``base``) plus every later committed batch, merged.
 
     ``root`` holds ``changes/batch_id=N`` and, once compacted,
-    ``snapshots/upto=N-...``. Because the merge is idempotent, a batch already in
+    ``snapshots/upto=N_...``. Because the merge is idempotent, a batch already in
     the snapshot would not change the result; the ``batch_id`` filter only
     saves reading it.
     """
@@ -117,22 +122,46 @@ def compact(
     base: DataFrame,
     root: str,
     merge: Callable[[DataFrame], DataFrame],
+    keep: Column | None = None,
 ) -> int | None:
     """Fold every committed batch into a new snapshot folder; return its batch id.
 
-    Each attempt writes a new folder (``snapshots/upto=N-...``), which counts
+    Each attempt writes a new folder (``snapshots/upto=N_...``), which counts
     only once its write has completed. Readers never see a partial snapshot, and
-    a failed attempt does not stop the next one.
+    a failed attempt does not stop the next one. With ``keep`` only the merged
+    rows that meet it stay in the store.
     """
     changes = read_changes_with_batch(spark, f"{root}/changes", base.schema)
     last = changes.agg(F.max("batch_id")).first()[0]
     previous = latest_snapshot(spark, root)
-    if last is None or (previous is not None and last <= previous):
+    last = max((n for n in (last, previous) if n is not None), default=-1)
+    if keep is None and last == (-1 if previous is None else previous):
         return previous
     start, pending = base, changes
     if previous is not None:
         start = _read_snapshot(spark, root, previous, base.schema)
         pending = changes.filter(F.col("batch_id") > previous)
     pending = pending.filter(F.col("batch_id") <= last).drop("batch_id")
-    merge(start.unionByName(pending)).write.parquet(f"{root}/snapshots/upto={last}-{uuid.uuid4().hex[:8]}")
+    merged = merge(start.unionByName(pending))
+    merged = merged if keep is None else merged.filter(keep)
+    merged.write.parquet(f"{root}/snapshots/upto={last}_{time.time_ns():020d}_{uuid.uuid4().hex[:8]}")
     return int(last)
+
+
+def drop_superseded(spark: SparkSession, root: str) -> int:
+    """Delete the batch folders that the latest snapshot covers; return their number.
+
+    Only folders that this process wrote are deleted. Call it between
+    micro-batches: a reader that has planned its scan still needs them.
+    """
+    upto = latest_snapshot(spark, root)
+    covered = {
+        path
+        for n, path in completed(spark, f"{root}/changes", "batch_id=").items()
+        if upto is not None and n <= upto and path in OWN_BATCHES
+    }
+    for path in covered:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    OWN_BATCHES.difference_update(covered)
+    return len(covered)
