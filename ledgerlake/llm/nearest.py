@@ -165,13 +165,14 @@ def nearest_neighbours(
         for frame in frames:
             plans = []
             for unit in _unit(_vectors(frame["vector"])) if len(frame) else []:
-                plan, seen = [], 0
+                plan, leaves, seen = [], 0, 0
                 for leaf in tree.best_first(unit):
-                    if len(plan) >= visits and seen > k:
+                    if leaves >= visits and seen > k:
                         break
                     if leaf in counts:
                         blocks = -(-counts[leaf] // BLOCK_ROWS)
                         plan.extend((leaf << 24) + b for b in range(blocks))
+                        leaves += 1
                         seen += counts[leaf]
                 plans.append(plan)
             yield frame[["id", "vector", "row"]].assign(blocks=plans)

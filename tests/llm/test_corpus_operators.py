@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from ledgerlake.llm import nearest
 from ledgerlake.llm.components import connected_components
 from ledgerlake.llm.fingerprints import edited_paragraphs, fingerprint, fingerprint_edits
 from ledgerlake.llm.language import identify_language, train_network
@@ -142,6 +143,24 @@ def test_nearest_neighbours_of_a_small_table(spark):
     assert [r.vec_id for r in got.orderBy("rank").collect()] == want
 
 
+def neighbours_found(spark, rows):
+    """The share of true neighbours among those found for every tenth of the random vectors ``rows``."""
+    table = spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id long, embedding array<double>")
+    got = {(r.query_id, r.vec_id) for r in nearest_neighbours(table, "vec_id % 10 = 0").collect()}
+    units = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    near = units[::10] @ units.T
+    near[np.arange(len(near)), np.arange(0, len(rows), 10)] = -2
+    want = {(10 * q, int(i)) for q, row in enumerate(near) for i in np.argsort(-row)[:5]}
+    assert len(got) == len(want)
+    return len(got & want) / len(want)
+
+
+def test_nearest_neighbours_are_found_when_leaves_span_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "LEAF_ROWS", 64)
+    monkeypatch.setattr(nearest, "BLOCK_ROWS", 8)
+    assert neighbours_found(spark, np.random.default_rng(1).normal(size=(2000, 6))) > 0.93
+
+
 def test_toxicity_folds_disguises_and_spares_exceptions(spark):
     # Insults and disguised spellings are made up for the test.
     lexicon = Lexicon({" clown ": 3.0, " idio": 3.0}, slope=5.0)
