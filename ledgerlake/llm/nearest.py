@@ -28,6 +28,8 @@ LEAVES = 4096  # leaves of a tree, at most about
 CALIBRATION = 100  # queries answered by brute force, at most about
 RECALL = 0.97  # share of their neighbours that the visits must find
 BLOCK_ROWS = 4096  # vectors of one leaf that are compared together
+QUERY_ROWS = 16_384  # queries that a task compares with a block, about
+MATRIX_ROWS = 512  # queries whose similarities to a block are held at once
 
 
 @dataclass
@@ -99,14 +101,16 @@ def fit_tree(units: np.ndarray, leaves: int, branches: int = BRANCHES, rounds: i
 def _nearest(own: np.ndarray, rows: np.ndarray, own_row: np.ndarray, row: np.ndarray, ids: np.ndarray, k: int):
     """``(query place, row place, cosine)`` of the ``k`` nearest rows of each query in a block, ties to smaller ids."""
     lengths, own_lengths = np.sqrt((rows * rows).sum(axis=1)), np.sqrt((own * own).sum(axis=1))
-    rough = _unit(own) @ _unit(rows).T
-    rough[own_row[:, None] == row[None, :]] = -2
-    least = np.partition(rough, -k, axis=1)[:, -k] if len(rows) > k else np.full(len(own), -1.5)
-    for q in range(len(own)):
-        close = np.flatnonzero(rough[q] >= max(least[q] - 1e-9, -1.5))
-        exact = (rows[close] * own[q]).sum(axis=1) / (lengths[close] * own_lengths[q])
-        for i in np.lexsort((ids[close], -exact))[:k]:
-            yield q, close[i], float(exact[i])
+    units, own_units = _unit(rows), _unit(own)
+    for at in range(0, len(own), MATRIX_ROWS):
+        rough = own_units[at : at + MATRIX_ROWS] @ units.T
+        rough[own_row[at : at + MATRIX_ROWS, None] == row[None, :]] = -2
+        least = np.partition(rough, -k, axis=1)[:, -k] if len(rows) > k else np.full(len(rough), -1.5)
+        for q, (near, limit) in enumerate(zip(rough, least, strict=True), at):
+            close = np.flatnonzero(near >= max(limit - 1e-9, -1.5))
+            exact = (rows[close] * own[q]).sum(axis=1) / (lengths[close] * own_lengths[q])
+            for i in np.lexsort((ids[close], -exact))[:k]:
+                yield q, close[i], float(exact[i])
 
 
 def _vectors(column: pd.Series) -> np.ndarray:
@@ -190,9 +194,16 @@ def nearest_neighbours(
     sizes_by_leaf = F.create_map(*[F.lit(x) for leaf, n in counts.items() for x in (leaf, -(-n // BLOCK_ROWS))])
     block = F.shiftleft("leaf", 24) + F.pmod(F.xxhash64("row"), sizes_by_leaf[F.col("leaf")])
     plans = queries.mapInPandas(visited, "id long, vector array<double>, row long, blocks array<long>")
-    asked = plans.select("id", "vector", "row", F.explode("blocks").alias("block")).groupBy("block")
-    found = asked.cogroup(rows.select("id", "vector", "row", block.alias("block")).groupBy("block")).applyInPandas(
-        search, "query_id long, row long, vec_id long, score double"
+    # Every block is repeated for each slice of the queries, so that no task holds more than one slice.
+    slices = -(-queries.count() // QUERY_ROWS) or 1
+    own_slice = F.pmod(F.xxhash64("row", F.lit("slice")), F.lit(slices))
+    asked = plans.select("id", "vector", "row", own_slice.alias("slice"), F.explode("blocks").alias("block"))
+    all_slices = F.expr(f"explode(sequence(0L, {slices - 1}L))")
+    others = rows.select("id", "vector", "row", block.alias("block"), all_slices.alias("slice"))
+    found = (
+        asked.groupBy("block", "slice")
+        .cogroup(others.groupBy("block", "slice"))
+        .applyInPandas(search, "query_id long, row long, vec_id long, score double")
     )
     order = Window.partitionBy("row").orderBy(F.desc("score"), "vec_id")
     return (

@@ -161,6 +161,19 @@ def test_nearest_neighbours_are_found_when_leaves_span_several_blocks(spark, mon
     assert neighbours_found(spark, np.random.default_rng(1).normal(size=(2000, 6))) > 0.93
 
 
+def test_nearest_neighbours_hold_few_queries_at_once(spark, monkeypatch):
+    compared = nearest._nearest
+
+    def bounded(own, *others):
+        assert len(own) <= 60
+        return compared(own, *others)
+
+    monkeypatch.setattr(nearest, "_nearest", bounded)
+    monkeypatch.setattr(nearest, "CALIBRATION", 20)
+    monkeypatch.setattr(nearest, "QUERY_ROWS", 30, raising=False)
+    assert neighbours_found(spark, np.random.default_rng(2).normal(size=(2000, 6))) > 0.93
+
+
 def test_toxicity_folds_disguises_and_spares_exceptions(spark):
     # Insults and disguised spellings are made up for the test.
     lexicon = Lexicon({" clown ": 3.0, " idio": 3.0}, slope=5.0)
