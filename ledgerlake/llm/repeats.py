@@ -15,6 +15,10 @@ where a repeat is possible:
 3. Each partition sorts its suffixes by multikey quicksort: by their first
    block of 100 bytes, then only the ties by the next block. Blocks are compared
    by 64-bit hashes. Windows still tied at the end are repeats.
+
+An anchor in a frequent line can have any number of different suffixes. Those
+of crowded anchors are not sorted as text: each of their windows is sent as two
+64-bit hashes and meets its equals by them, so that no task holds an anchor whole.
 """
 
 from __future__ import annotations
@@ -35,7 +39,8 @@ BLOCK = 100
 BITS = 28  # the bitmap of repeated grams has 2**BITS bits, 32 MB
 PART_BYTES = 1 << 19  # text hashed at once
 SAMPLE = 50_000  # repeated grams that the splitters are taken from, at most about
-CHUNK_ROWS = 8192  # suffix pieces sorted at once, unless one anchor has more
+CHUNK_ROWS = 8192  # suffix pieces sorted at once, about; anchors that occur more often are crowded
+WINDOW_PIECES = 1024  # pieces of crowded anchors that are cut into windows at once
 
 
 def block_hashes(data: np.ndarray, size: int) -> np.ndarray:
@@ -73,18 +78,36 @@ def anchored_runs(text: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.nda
     return tuple(np.concatenate(part) for part in zip(*found, strict=True))
 
 
-def repeated_windows(pieces: list[bytes], length: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
-    """Windows that occur more than once in ``pieces``: ``(piece, start)``, in order."""
+def _windows(pieces: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All windows of ``pieces``: ``(piece, start, place)``, and the hashes of the blocks from each place on."""
     data = np.frombuffer(b"".join(pieces), dtype=np.uint8)
     sizes = np.array([len(p) for p in pieces])
     begins = np.cumsum(sizes) - sizes
     counts = sizes - length + 1
     owners = np.repeat(np.arange(len(pieces)), counts)
     starts = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    places = begins[owners] + starts
-    hashes = block_hashes(data, BLOCK)
+    return owners, starts, begins[owners] + starts, block_hashes(data, BLOCK)
+
+
+def _depths(length: int) -> list[int]:
+    return [*range(0, length - BLOCK, BLOCK), length - BLOCK]
+
+
+def window_prints(pieces: list[bytes], length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``(piece, start)`` of all windows and two hashes of each, of which the second is never 0."""
+    owners, starts, places, hashes = _windows(pieces, length)
+    one, two = np.zeros(len(places), dtype=np.uint64), np.ones(len(places), dtype=np.uint64)
+    for depth in _depths(length):
+        block = hashes[places + depth]
+        one, two = mix(block + one * np.uint64(BASE)), mix((block ^ two) * np.uint64(INVERSE))
+    return owners, starts, one.view(np.int64), (two | np.uint64(1)).view(np.int64)
+
+
+def repeated_windows(pieces: list[bytes], length: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
+    """Windows that occur more than once in ``pieces``: ``(piece, start)``, in order."""
+    owners, starts, places, hashes = _windows(pieces, length)
     tied, groups = np.arange(len(places)), np.zeros(len(places), dtype=np.int64)
-    for depth in [*range(0, length - BLOCK, BLOCK), length - BLOCK]:
+    for depth in _depths(length):
         keys = mix(hashes[places[tied] + depth] + groups.astype(np.uint64) * np.uint64(BASE))
         order = np.argsort(keys)
         keys, tied = keys[order], tied[order]
@@ -128,7 +151,25 @@ def sampled_splitters(grams: np.ndarray, counts: np.ndarray, parts: int) -> np.n
     return np.unique(grams[order][np.searchsorted(reached, wanted)]) if len(reached) else np.zeros(0, dtype=np.int64)
 
 
-def _suffixes(bitmap: bytes, splitters: np.ndarray, length: int):
+def _distinct_windows(pieces: list[list], length: int, settled: list[tuple[int, int, int]]) -> pd.DataFrame:
+    """One row for each distinct window of ``pieces``; those that occur more than once are added to ``settled``."""
+    keys, begins, waits = (np.array([piece[i] for piece in pieces]) for i in (2, 3, 5))
+    owners, starts, one, two = window_prints([piece[1] for piece in pieces], length)
+    order = np.lexsort((two, one))
+    fresh = np.ones(len(order), dtype=bool)
+    fresh[1:] = (one[order[1:]] != one[order[:-1]]) | (two[order[1:]] != two[order[:-1]])
+    counts = np.diff(np.append(np.flatnonzero(fresh), len(order)))
+    tied = np.sort(order[np.repeat(counts > 1, counts)])
+    settled.extend(
+        (int(keys[i]), int(begins[i]) + a, int(begins[i]) + b) for i, a, b in _runs(owners[tied], starts[tied]) if waits[i]
+    )
+    kept = order[fresh]
+    own, first = owners[kept], begins[owners[kept]] + starts[kept]
+    columns = {"gram": one[kept], "piece": None, "window": two[kept], "text_key": keys[own], "first": first, "last": first}
+    return pd.DataFrame(columns | {"waits": waits[own] & (counts == 1)})
+
+
+def _suffixes(bitmap: bytes, splitters: np.ndarray, crowded: frozenset[int], parts: int, length: int):
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bits = np.frombuffer(bitmap, dtype=np.uint8)
         for frame in frames:
@@ -148,6 +189,11 @@ def _suffixes(bitmap: bytes, splitters: np.ndarray, length: int):
                         if one[5]:
                             settled.append(tuple(one[2:5]))
                             one[5] = False
+            many = [one for one in rows if one[0] in crowded]
+            for at in range(0, len(many), WINDOW_PIECES):
+                windows = _distinct_windows(many[at : at + WINDOW_PIECES], length, settled)
+                yield windows.assign(part=windows["gram"] % parts)
+            rows = [[*one[:2], 0, *one[2:]] for one in rows if one[0] not in crowded]
             # Settled runs have no piece, and go to any part.
             joined: list[list[int]] = []
             for key, first, last in sorted(set(settled)):
@@ -155,13 +201,13 @@ def _suffixes(bitmap: bytes, splitters: np.ndarray, length: int):
                     joined[-1][2] = max(last, joined[-1][2])
                 else:
                     joined.append([key, first, last])
-            rows.extend([0, None, *run, False] for run in joined)
-            out = pd.DataFrame(rows, columns=["gram", "piece", "text_key", "first", "last", "waits"])
+            rows.extend([0, None, 0, *run, False] for run in joined)
+            out = pd.DataFrame(rows, columns=["gram", "piece", "window", "text_key", "first", "last", "waits"])
             grams = out["gram"].to_numpy(dtype=np.int64)
             free = out["piece"].isna().to_numpy()
-            parts = np.searchsorted(splitters, grams)
-            parts[free] = out["text_key"].to_numpy(dtype=np.int64)[free] % (len(splitters) + 1)
-            yield out.assign(part=parts)
+            part = np.searchsorted(splitters, grams)
+            part[free] = out["text_key"].to_numpy(dtype=np.int64)[free] % parts
+            yield out.assign(part=part)
 
     return run
 
@@ -176,9 +222,17 @@ def _sorted_repeats(length: int):
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[pd.DataFrame] = []
+        before: list[pd.DataFrame] = []  # the last window, which may go on in the next batch
         for frame in frames:
-            open_ = frame["piece"].notna()
-            yield frame.loc[~open_, names]
+            open_, hashed = frame["piece"].notna(), frame["window"] != 0
+            yield frame.loc[~open_ & ~hashed, names]
+            if hashed.any():
+                windows = pd.concat([*before, frame[hashed]])
+                prints = windows[["gram", "window"]].to_numpy()
+                same = (prints[1:] == prints[:-1]).all(axis=1)
+                repeated = np.append(same, False) | np.append(False, same)
+                yield windows.loc[repeated & windows["waits"].to_numpy(), names]
+                before = [windows.tail(1)]
             if open_.any():
                 held.append(frame[open_])
             if sum(map(len, held)) >= CHUNK_ROWS:
@@ -231,7 +285,8 @@ def remove_repeats(
     position = F.col("gram").bitwiseAND((1 << BITS) - 1) + 1
     repeated = written(grams.groupBy("gram").agg(F.sum("n").alias("n")).where("n > 1"), "repeated-grams")
     share = SAMPLE / max(SAMPLE, repeated.count())
-    sample = repeated.where(F.pmod(F.xxhash64("gram"), F.lit(1 << 20)) < share * (1 << 20)).toPandas()
+    crowded = frozenset(repeated.where(F.col("n") > CHUNK_ROWS).select("gram").toPandas()["gram"].tolist())
+    sample = repeated.where(F.col("n") <= CHUNK_ROWS).where(F.pmod(F.xxhash64("gram"), F.lit(1 << 20)) < share * (1 << 20)).toPandas()
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     splitters = sampled_splitters(sample["gram"].to_numpy(), sample["n"].to_numpy(), parts)
     marked = (
@@ -242,12 +297,12 @@ def remove_repeats(
     for part, bits in marked.toLocalIterator():
         bitmap[(part - 1) * len(bits) : part * len(bits)] = bits
     suffixes = texts.select("text", "text_key").mapInPandas(
-        _suffixes(bytes(bitmap), splitters, length),
-        "gram long, piece binary, text_key long, first long, last long, waits boolean, part int",
+        _suffixes(bytes(bitmap), splitters, crowded, parts, length),
+        "gram long, piece binary, window long, text_key long, first long, last long, waits boolean, part int",
     )
     repeats = (
         suffixes.repartitionById(parts, F.col("part"))
-        .sortWithinPartitions("gram")
+        .sortWithinPartitions("gram", "window")
         .mapInPandas(_sorted_repeats(length), "text_key long, first long, last long")
         .groupBy("text_key")
         .agg(F.collect_set(F.struct("first", "last")).alias("runs"))

@@ -1,5 +1,6 @@
 """Corpus operators against brute-force versions and round trips, on small made-up rows."""
 
+import hashlib
 import os
 import random
 import re
@@ -10,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerlake.llm import nearest
+from ledgerlake.llm import nearest, repeats
 from ledgerlake.llm.components import connected_components
 from ledgerlake.llm.fingerprints import edited_paragraphs, fingerprint, fingerprint_edits
 from ledgerlake.llm.language import identify_language, train_network
@@ -86,6 +87,28 @@ def test_repeats_equal_brute_force(docs):
     assert Counter((r.doc_id, bytes(r.kept)) for r in remove_repeats(docs).collect()) == want
 
 
+def test_repeats_around_a_frequent_line_are_found_in_bounded_groups(spark, monkeypatch):
+    def noise(*key):
+        return hashlib.sha512(repr(key).encode()).hexdigest()
+
+    # Made-up texts: one line that all share, followed by one of 2000 endings.
+    line = noise("line") + noise("line", 2)[:22]
+    rows = [(i, f"{noise(i)}{line}{noise('end', i % 2000)[:70]}{noise(i, 2)[:60]}") for i in range(5000)]
+    sort = repeats.repeated_windows
+
+    def bounded(pieces, length):
+        assert len(pieces) <= 3000
+        return sort(pieces, length)
+
+    monkeypatch.setattr(repeats, "repeated_windows", bounded)
+    monkeypatch.setattr(repeats, "CHUNK_ROWS", 500)
+    got = {r.doc_id: bytes(r.kept).decode() for r in remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    seen = Counter(hash(t[i : i + 200]) for _, t in rows for i in range(len(t) - 199))
+    for key, text in rows:
+        gone = {j for i in range(len(text) - 199) if seen[hash(text[i : i + 200])] > 1 for j in range(i, i + 200)}
+        assert gone and got[key] == "".join(c for i, c in enumerate(text) if i not in gone)
+
+
 def test_shards_are_gapless_and_only_grow_into_the_new_one(docs):
     got = shard_records(docs, "doc_id", [1.0, 2.0, 0.0]).collect()
     assert len(got) == docs.count()
