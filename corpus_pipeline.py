@@ -35,18 +35,12 @@ def with_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-duplicates.
-
-    Of rows that share an id, or have none, each text stays once.
-    """
-    found = near_duplicates(docs)
-    ids = written(
-        found.groupBy(F.col("doc_id").alias("own_id")).agg(F.count(F.lit(1)).alias("n"), F.bool_or("kept").alias("kept")),
-        "kept-documents",
-    ).where("kept")
-    own = F.col("doc_id").eqNullSafe(F.col("own_id"))
-    single = docs.join(ids.where("n = 1"), own, "left_semi")
-    return single.unionByName(docs.join(ids.where("n > 1"), own, "left_semi").dropDuplicates(["doc_id", "text"]))
+    """One document of each group of near-duplicates: that of the smallest id, or any if none has an id."""
+    keyed = written(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
+    found = near_duplicates(keyed, id_col="row_key").join(keyed.select("row_key", "doc_id"), "row_key")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
+    kept = found.groupBy("component_id").agg(F.min(order).alias("one")).select("one.row_key")
+    return keyed.join(kept, "row_key", "left_semi").select(docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import without_near_duplicates
 from ledgerlake.llm import nearest, repeats
 from ledgerlake.llm.components import connected_components
 from ledgerlake.llm.fingerprints import edited_paragraphs, fingerprint, fingerprint_edits
@@ -77,6 +78,13 @@ def test_near_duplicates_equal_brute_force(docs):
     assert Counter(tuple(r)[:3] for r in near_duplicates(docs).collect()) == want
 
 
+def test_one_document_of_each_group_stays_with_or_without_ids(spark):
+    one, two = (" ".join(f"{name}{i}" for i in range(60)) for name in ("word", "other"))
+    rows = [(5, one), (None, f"{one} a"), (None, f"{one} b"), (9, f"{one} c"), (None, two), (None, f"{two} a"), (7, "alone")]
+    kept = without_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert Counter(r.doc_id for r in kept) == {5: 1, None: 1, 7: 1}
+
+
 def test_repeats_equal_brute_force(docs):
     rows = [(r.doc_id, (r.text or "").encode()) for r in docs.collect()]
     seen = Counter(t[i : i + 200] for _, t in rows for i in range(len(t) - 199))
