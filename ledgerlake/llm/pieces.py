@@ -1,16 +1,20 @@
 """SentencePiece encoding with seeded merge-dropout, and decoding.
 
 Encoding merges neighbouring symbols by the vocabulary's scores, taken from an
-agenda. Each candidate merge is skipped if a hash of the seed, the word, the
-place and the piece falls below the dropout, so one seed always gives the same
-segmentation and another seed a different one. All of them decode to the text
-they came from, byte for byte.
+agenda. Each candidate merge is skipped with the probability of the dropout,
+drawn anew wherever a word occurs. The draws are hashes of the seed, the text
+and the place, so one seed always gives a text the same segmentation and another
+seed a different one. All of them decode to the text they came from, byte for byte.
+
+The number of merges before the first skip is drawn at once. Where a word has no
+more merges than that, its remembered segmentation without skips holds.
 """
 
 from __future__ import annotations
 
 import os
 import re
+import sys
 from collections.abc import Sequence
 from heapq import heapify, heappop, heappush
 from operator import add
@@ -22,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from ledgerlake.llm.shingles import BASE, mix
 from ledgerlake.session import prepare
 
 REMEMBERED = 500_000  # words; the memory is emptied beyond this
@@ -30,19 +35,20 @@ MARKS = ",."
 
 
 class _Words(dict):
-    """Maps a word to its ids as bytes of little-endian 32-bit integers."""
+    """Maps a word to its ids without dropout, as bytes of little-endian 32-bit integers, and the merges they took."""
 
     def __init__(self, encoder: PieceEncoder):
         super().__init__()
         self.encoder = encoder
 
-    def __missing__(self, word: str) -> bytes:
+    def __missing__(self, word: str) -> tuple[bytes, int]:
         if len(word) > 2 and word[-1] in self.encoder.free_marks and word[-2].isalpha():
-            ids = self[word[:-1]] + self[word[-1]]
+            (ids, merges), (mark, _) = self[word[:-1]], self[word[-1]]
+            found = ids + mark, merges
         else:
-            ids = self.encoder.segment(word)
-        self[word] = ids
-        return ids
+            found = self.encoder.segment(word)
+        self[word] = found
+        return found
 
 
 class PieceEncoder:
@@ -63,21 +69,24 @@ class PieceEncoder:
         joined = {b for name in ids for a, b in zip(name, name[1:], strict=False) if a.isalpha()}
         self.free_marks = set(MARKS) - joined
         self.limit, self.seed = int(dropout * (1 << 24)), seed
+        with np.errstate(divide="ignore"):
+            self.log_merged = np.log1p(-dropout)
         self.words = _Words(self)
 
-    def segment(self, word: str) -> bytes:
-        """The ids of one word, as little-endian 32-bit integers.
+    def segment(self, word: str, first: int = sys.maxsize, key: int = 0) -> tuple[bytes, int]:
+        """The ids of one word, as little-endian 32-bit integers, and the number of candidate merges.
 
+        The candidate number ``first`` is skipped, and later ones by hashes with ``key``.
         A part is known by the place where it starts; ``after`` holds the start
         of the next one. Places that start no part any more point at the end.
         """
         end = len(word)
         after, before = [*range(1, end + 1), 0], [*range(-1, end)]
         rank_of, sizes, limit = self.ranks.get, self.sizes, self.limit
-        key = xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass"), self.seed)
         pairs = enumerate(map(rank_of, map(add, word, word[1:])))
         agenda = [rank | left for left, rank in pairs if rank is not None]  # rank of the merged piece, place of its left part
         heapify(agenda)
+        drawn = 0
         while agenda:
             candidate = heappop(agenda)
             left = candidate & 0xFFFFFFFF
@@ -85,7 +94,8 @@ class PieceEncoder:
             following = after[right]
             if following - left != sizes[candidate >> 32]:
                 continue  # one of the parts has been merged meanwhile
-            if limit and ((key ^ candidate) * 0xD6E8FEB86659FD93 >> 40) & 0xFFFFFF < limit:
+            drawn += 1
+            if drawn > first and (drawn == first + 1 or ((key ^ candidate) * 0xD6E8FEB86659FD93 >> 40) & 0xFFFFFF < limit):
                 continue
             after[left], after[right] = following, end
             if following < end:
@@ -99,7 +109,7 @@ class PieceEncoder:
             part = word[left : after[left]]
             out.append(self.codes.get(part) or self._spelled(part))
             left = after[left]
-        return b"".join(out)
+        return b"".join(out), drawn
 
     def _spelled(self, part: str) -> bytes:
         return b"".join([self.bytes[b] for b in part.encode("utf-8", "surrogatepass")])
@@ -109,7 +119,15 @@ class PieceEncoder:
         if len(self.words) > REMEMBERED:
             self.words.clear()
         words = WORD.findall(f" {text}") if text else []
-        return np.frombuffer(b"".join(map(self.words.__getitem__, words)), dtype="<i4")
+        known = map(self.words.__getitem__, words)
+        if not self.limit:
+            return np.frombuffer(b"".join([ids for ids, _ in known]), dtype="<i4")
+        start = np.uint64(xxhash.xxh64_intdigest(text.encode("utf-8", "surrogatepass"), self.seed))
+        keys = mix(np.arange(len(words), dtype=np.uint64) * np.uint64(BASE) + start)
+        firsts = np.log(((keys >> np.uint64(11)) + np.uint64(1)) * 2.0**-53) / self.log_merged
+        drawn = zip(words, known, firsts.tolist(), keys.tolist(), strict=True)
+        parts = [ids if first >= merges else self.segment(word, int(first), key)[0] for word, (ids, merges), first, key in drawn]
+        return np.frombuffer(b"".join(parts), dtype="<i4")
 
     def decode(self, ids: Sequence[int]) -> str:
         return b"".join(map(self.surfaces.__getitem__, ids)).decode("utf-8", "surrogatepass")[1:]
@@ -131,9 +149,9 @@ def encode_pieces(
 
     ``model`` is the path of a SentencePiece BPE model with byte fallback that
     every executor can read. Dropout 0 gives the model's own segmentation. Null
-    texts have null ids, empty texts none. A word is segmented alike wherever it
-    stands; another seed, one per epoch for instance, gives other segmentations. Repeated rows get equal ids; a column
-    named ``ids_col`` is replaced.
+    texts have null ids, empty texts none. Dropout is drawn anew for each word of a
+    text; another seed, one per epoch for instance, gives other segmentations.
+    Equal texts get equal ids; a column named ``ids_col`` is replaced.
     """
     prepare(docs.sparkSession)
 

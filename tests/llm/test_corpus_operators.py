@@ -19,7 +19,7 @@ from ledgerlake.llm.language import identify_language, train_network
 from ledgerlake.llm.near_duplicates import near_duplicates
 from ledgerlake.llm.nearest import nearest_neighbours
 from ledgerlake.llm.packing import pack_documents
-from ledgerlake.llm.pieces import decode_pieces, encode_pieces
+from ledgerlake.llm.pieces import PieceEncoder, decode_pieces, encode_pieces
 from ledgerlake.llm.preferences import format_preferences
 from ledgerlake.llm.repeats import remove_repeats
 from ledgerlake.llm.sharding import shard_records
@@ -154,6 +154,19 @@ def test_pieces_decode_to_the_text_and_vary_with_the_seed(docs):
     assert ids != other and ids == {r.doc_id: r.ids for r in encode_pieces(docs, model, seed=1).collect()}
 
 
+@needs_tokenizers
+def test_dropout_is_drawn_anew_for_each_word():
+    model = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
+    encoder, plain = PieceEncoder(model, dropout=0.1, seed=1), PieceEncoder(model)
+    text = " ".join(["house"] * 2000)
+    ids = encoder.encode(text)
+    merges = plain.words[" house"][1]
+    assert encoder.decode(ids.tolist()) == text
+    (whole,) = plain.encode("house")
+    # Skipped merges can still lead to the whole word by another way.
+    assert 0.9**merges - 0.05 < np.mean(np.bincount(ids, minlength=whole + 1)[whole] / 2000) < 0.98
+
+
 def test_fingerprints_tell_equal_and_edited_texts(spark, docs):
     got = fingerprint_edits(docs).collect()
     texts = {r.doc_id: r.text or "" for r in docs.collect()}
