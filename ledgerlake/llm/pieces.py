@@ -7,7 +7,8 @@ and the place, so one seed always gives a text the same segmentation and another
 seed a different one. All of them decode to the text they came from, byte for byte.
 
 The number of merges before the first skip is drawn at once. Where a word has no
-more merges than that, its remembered segmentation without skips holds.
+more merges than that, its remembered segmentation without skips holds. The other
+words of many texts are merged side by side, each by an agenda of its own.
 """
 
 from __future__ import annotations
@@ -15,8 +16,10 @@ from __future__ import annotations
 import os
 import re
 import sys
-from collections.abc import Sequence
+from array import array
+from collections.abc import Iterable, Iterator, Sequence
 from heapq import heapify, heappop, heappush
+from math import inf, log, log1p
 from operator import add
 
 import numpy as np
@@ -29,9 +32,13 @@ from sentencepiece import SentencePieceProcessor
 from ledgerlake.llm.shingles import BASE, mix
 from ledgerlake.session import prepare
 
-REMEMBERED = 500_000  # words; the memory is emptied beyond this
+REMEMBERED = 160 << 20  # bytes that remembered words take, about; the memory is emptied beyond this
+ENTRY = 250  # bytes that a remembered word takes beside its letters and ids, about
+TOGETHER = 1 << 19  # letters whose words are merged side by side, about
+WIDE = 40  # letters of the longest words that are merged side by side
+NONE = np.iinfo(np.int32).max  # the rank of parts that do not merge
 WORD = re.compile(r"\n| +[^ \n]*|[^ \n]+")  # no piece joins letters to a following space or a line end
-MARKS = ",."
+PLAIN = re.compile(" [^ \n▁]+")
 
 
 class _Words(dict):
@@ -39,15 +46,21 @@ class _Words(dict):
 
     def __init__(self, encoder: PieceEncoder):
         super().__init__()
-        self.encoder = encoder
+        self.encoder, self.held = encoder, 0
+
+    def learn(self, words: Iterable[str]) -> None:
+        """Remembers words that stand after one space, by the library's own segmentation; the others follow when asked for."""
+        plain = [word for word in words if word not in self and PLAIN.fullmatch(word)]
+        for word, ids in zip(plain, self.encoder.model.encode([word[1:] for word in plain], num_threads=1), strict=True):
+            if self.encoder.single.isdisjoint(ids):  # each merge leaves one part less
+                self._keep(word, (array("i", ids).tobytes(), len(word) - len(ids)))
 
     def __missing__(self, word: str) -> tuple[bytes, int]:
-        if len(word) > 2 and word[-1] in self.encoder.free_marks and word[-2].isalpha():
-            (ids, merges), (mark, _) = self[word[:-1]], self[word[-1]]
-            found = ids + mark, merges
-        else:
-            found = self.encoder.segment(word)
+        return self._keep(word, self.encoder.segment(word))
+
+    def _keep(self, word: str, found: tuple[bytes, int]) -> tuple[bytes, int]:
         self[word] = found
+        self.held += ENTRY + len(word) + len(found[0])
         return found
 
 
@@ -55,7 +68,7 @@ class PieceEncoder:
     """Encodes and decodes texts with the vocabulary of a SentencePiece BPE model."""
 
     def __init__(self, model: str, dropout: float = 0.0, seed: int = 0):
-        vocabulary = SentencePieceProcessor(model_file=model)
+        self.model = vocabulary = SentencePieceProcessor(model_file=model)
         size = vocabulary.get_piece_size()
         special = [vocabulary.is_byte(i) or vocabulary.is_control(i) or vocabulary.is_unknown(i) for i in range(size)]
         ids = {vocabulary.id_to_piece(i).replace("▁", " "): i for i in range(size) if not special[i]}
@@ -64,14 +77,12 @@ class PieceEncoder:
         self.sizes = [len(name) for name in best_first]
         self.codes = {name: i.to_bytes(4, "little") for name, i in ids.items()}
         single = [vocabulary.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.bytes = [i.to_bytes(4, "little") for i in single]
+        self.single, self.bytes = frozenset(single), [i.to_bytes(4, "little") for i in single]
         self.surfaces = {i: name.encode() for name, i in ids.items()} | {i: bytes([b]) for b, i in enumerate(single)}
-        joined = {b for name in ids for a, b in zip(name, name[1:], strict=False) if a.isalpha()}
-        self.free_marks = set(MARKS) - joined
         self.limit, self.seed = int(dropout * (1 << 24)), seed
-        with np.errstate(divide="ignore"):
-            self.log_merged = np.log1p(-dropout)
+        self.log_merged = log1p(-dropout) if dropout < 1 else -inf
         self.words = _Words(self)
+        self._index_merges(ids, best_first)
 
     def segment(self, word: str, first: int = sys.maxsize, key: int = 0) -> tuple[bytes, int]:
         """The ids of one word, as little-endian 32-bit integers, and the number of candidate merges.
@@ -111,23 +122,114 @@ class PieceEncoder:
             left = after[left]
         return b"".join(out), drawn
 
+    def _index_merges(self, ids: dict[str, int], best_first: list[str]) -> None:
+        """Tables for merging many words: the part of each letter, and the rank of each pair of parts that merge."""
+        self.letters = np.full(sys.maxunicode + 1, -1, dtype=np.int64)
+        pairs = {}
+        for name, i in ids.items():
+            if len(name) == 1:
+                self.letters[ord(name)] = i
+            for cut in range(1, len(name)):
+                if (left := ids.get(name[:cut])) is not None and (right := ids.get(name[cut:])) is not None:
+                    pairs[left << 32 | right] = self.ranks[name] >> 32
+        self.pairs = np.array(sorted(pairs), dtype=np.int64)
+        self.pair_ranks = np.array([pairs[pair] for pair in self.pairs.tolist()] + [NONE], dtype=np.int32)
+        self.merged = np.array([ids[name] for name in best_first], dtype=np.int64)
+
+    def _pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        wanted = left << 32 | right
+        at = np.searchsorted(self.pairs, wanted)
+        found = self.pairs[np.minimum(at, len(self.pairs) - 1)] == wanted
+        return self.pair_ranks[np.where(found & (right >= 0), at, -1)]
+
+    def segment_many(self, words: list[str], firsts: np.ndarray, keys: np.ndarray) -> list[bytes]:
+        """What :meth:`segment` gives for each word, its ``first`` and its ``key``."""
+        out: list[bytes] = [b""] * len(words)
+        short = [i for i, word in enumerate(words) if len(word) <= WIDE and "\0" not in word]
+        if short:
+            letters = np.array([words[i] for i in short])
+            parts = self.letters[letters.view(np.uint32).reshape(len(short), -1)]
+            sizes = np.array([len(words[i]) for i in short])
+            parts[np.arange(parts.shape[1]) >= sizes[:, None]] = -2
+            known = (parts != -1).all(axis=1)  # others have letters that are spelled in bytes
+            own = np.array(short)[known]
+            for i, ids in zip(own.tolist(), self._merge_rows(parts[known], firsts[own], keys[own]), strict=True):
+                out[i] = ids
+        return [ids or self.segment(words[i], int(firsts[i]), int(keys[i]))[0] for i, ids in enumerate(out)]
+
+    def _merge_rows(self, parts: np.ndarray, firsts: np.ndarray, keys: np.ndarray) -> Iterator[bytes]:
+        """Merges the parts of each row; a part stays where it starts, and -2 stands after the last one."""
+        count, width = parts.shape
+        parts = np.pad(parts, ((0, 0), (0, 2)), constant_values=-2)
+        after = np.broadcast_to(np.minimum(np.arange(1, width + 3), width + 1), parts.shape).copy()
+        before = np.broadcast_to(np.arange(-1, width + 1), parts.shape).copy()
+        ranks = np.full(parts.shape, NONE, dtype=np.int32)
+        ranks[:, :width] = self._pair_ranks(parts[:, :width], parts[:, 1 : width + 1])
+        rows, drawn = np.arange(count), 0
+        while len(rows):
+            left = ranks[rows].argmin(axis=1)
+            best = ranks[rows, left]
+            going = best < NONE
+            rows, left, best, drawn = rows[going], left[going], best[going], drawn + 1
+            candidate = best.astype(np.uint64) << np.uint64(32) | left.astype(np.uint64)
+            low = (keys[rows] ^ candidate) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(40)
+            skipped = (drawn > firsts[rows]) & ((drawn == firsts[rows] + 1) | (low < self.limit))
+            ranks[rows[skipped], left[skipped]] = NONE
+            row, left, best = rows[~skipped], left[~skipped], best[~skipped]
+            right = after[row, left]
+            following, previous = after[row, right], before[row, left]
+            parts[row, left], parts[row, right] = self.merged[best], -2
+            after[row, left], before[row, following] = following, left
+            ranks[row, right] = NONE
+            ranks[row, left] = self._pair_ranks(parts[row, left], parts[row, following])
+            joined = previous >= 0
+            row, left, previous = row[joined], left[joined], previous[joined]
+            ranks[row, previous] = self._pair_ranks(parts[row, previous], parts[row, left])
+        stays = parts >= 0
+        ends = 4 * np.cumsum(stays.sum(axis=1))
+        ids = parts[stays].astype("<i4").tobytes()
+        return (ids[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist(), strict=False))
+
     def _spelled(self, part: str) -> bytes:
         return b"".join([self.bytes[b] for b in part.encode("utf-8", "surrogatepass")])
 
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of a text, which gets a space in front as the vocabulary expects."""
-        if len(self.words) > REMEMBERED:
+    def encode_all(self, texts: Sequence[str]) -> Iterator[np.ndarray]:
+        """The ids of each text, which gets a space in front as the vocabulary expects."""
+        held, letters = [], 0
+        for text in texts:
+            held.append(text)
+            letters += len(text)
+            if letters >= TOGETHER:
+                yield from self._encode_some(held)
+                held, letters = [], 0
+        yield from self._encode_some(held)
+
+    def _encode_some(self, texts: list[str]) -> Iterator[np.ndarray]:
+        if self.words.held > REMEMBERED:
             self.words.clear()
-        words = WORD.findall(f" {text}") if text else []
-        known = map(self.words.__getitem__, words)
-        if not self.limit:
-            return np.frombuffer(b"".join([ids for ids, _ in known]), dtype="<i4")
-        start = np.uint64(xxhash.xxh64_intdigest(text.encode("utf-8", "surrogatepass"), self.seed))
-        keys = mix(np.arange(len(words), dtype=np.uint64) * np.uint64(BASE) + start)
-        firsts = np.log(((keys >> np.uint64(11)) + np.uint64(1)) * 2.0**-53) / self.log_merged
-        drawn = zip(words, known, firsts.tolist(), keys.tolist(), strict=True)
-        parts = [ids if first >= merges else self.segment(word, int(first), key)[0] for word, (ids, merges), first, key in drawn]
-        return np.frombuffer(b"".join(parts), dtype="<i4")
+            self.words.held = 0
+        found = [WORD.findall(f" {text}") if text else [] for text in texts]
+        words = [word for some in found for word in some]
+        self.words.learn(set(words))
+        known = [self.words[word] for word in words]
+        parts = [ids for ids, _ in known]
+        if self.limit and words:
+            starts = [xxhash.xxh64_intdigest(text.encode("utf-8", "surrogatepass"), self.seed) for text in texts]
+            counts = [len(some) for some in found]
+            places = np.concatenate([np.arange(n, dtype=np.uint64) for n in counts]) * np.uint64(BASE)
+            keys = mix(places + np.repeat(np.array(starts, dtype=np.uint64), counts))
+            firsts = np.log(((keys >> np.uint64(11)) + np.uint64(1)) * 2.0**-53) / self.log_merged
+            skipping = np.flatnonzero(firsts < np.array([merges for _, merges in known]))
+            drawn = self.segment_many([words[i] for i in skipping], firsts[skipping].astype(np.int64), keys[skipping])
+            for i, ids in zip(skipping.tolist(), drawn, strict=True):
+                parts[i] = ids
+        end = 0
+        for some in found:
+            start, end = end, end + len(some)
+            yield np.frombuffer(b"".join(parts[start:end]), dtype="<i4")
+
+    def encode(self, text: str) -> np.ndarray:
+        return next(self._encode_some([text]))
 
     def decode(self, ids: Sequence[int]) -> str:
         return b"".join(map(self.surfaces.__getitem__, ids)).decode("utf-8", "surrogatepass")[1:]
@@ -158,7 +260,8 @@ def encode_pieces(
     @F.pandas_udf("array<int>")
     def encoded(texts: pd.Series) -> pd.Series:
         own = _encoder(model, dropout, seed)
-        return pd.Series([None if t is None else own.encode(t) for t in texts], dtype=object)
+        ids = own.encode_all([t for t in texts if t is not None])
+        return pd.Series([None if t is None else next(ids) for t in texts], dtype=object)
 
     return docs.withColumn(ids_col, encoded(F.col(text_col)))
 
