@@ -65,8 +65,8 @@ def _packer(tokenizer: str, end_id: int, most: int, block: int):
         return pd.DataFrame(rows, columns=["id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = TOKENIZERS.setdefault(tokenizer, None) or WordTokens(tokenizer)
-        TOKENIZERS[tokenizer] = words
+        if (words := TOKENIZERS.get(tokenizer)) is None:
+            words = TOKENIZERS[tokenizer] = WordTokens(tokenizer)
         first, held, ids, tokens = TaskContext.get().partitionId() << 32, 0, [], []
         for frame in frames:
             for key, text in zip(frame["id"].astype(object), frame["text"], strict=True):
