@@ -263,7 +263,8 @@ def encode_pieces(
         ids = own.encode_all([t for t in texts if t is not None])
         return pd.Series([None if t is None else next(ids) for t in texts], dtype=object)
 
-    return docs.withColumn(ids_col, encoded(F.col(text_col)))
+    # A step that decodes the ids would otherwise encode the texts once more.
+    return docs.withColumn(ids_col, encoded.asNondeterministic()(F.col(text_col)))
 
 
 def decode_pieces(docs: DataFrame, model: str, ids_col: str = "ids", text_col: str = "text") -> DataFrame:
