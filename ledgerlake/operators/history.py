@@ -16,7 +16,7 @@ its messages.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.json import (
@@ -37,15 +37,40 @@ def merge_rows(history_docs: DataFrame, messages: DataFrame) -> DataFrame:
     return document_rows(history_docs).unionByName(message_rows(messages))
 
 
-def field_rows(rows: DataFrame) -> DataFrame:
-    """One row per id, top-level field and version: ``(id, field, value_json, ord)``."""
+def field_rows(rows: DataFrame, with_seen: bool = False) -> DataFrame:
+    """One row per id, top-level field and version: ``(id, field, value_json, ord)``.
+
+    ``with_seen`` adds a row without field for each version, so that merging them
+    also keeps when an id was last seen, whatever the version held.
+    """
+    entries = F.map_entries(object_entries(F.col("doc")))
+    if with_seen:
+        nothing = F.struct(F.lit(None).cast("string").alias("key"), F.lit(None).cast("variant").alias("value"))
+        entries = F.concat(F.coalesce(entries, F.array()), F.array(nothing))
     return (
-        rows.select("id", "ord", F.explode(object_entries(F.col("doc"))).alias("field", "value"))
-        .filter(F.col("field") != ID_FIELD)
+        rows.select("id", "ord", F.inline(entries).alias("field", "value"))
+        .filter(F.col("field").isNull() | (F.col("field") != ID_FIELD))
         .select("id", "field", F.to_json("value").alias("value_json"), "ord")
     )
 
 
+def documents(fields: DataFrame, *also: Column, with_id: bool = False) -> DataFrame:
+    """Merged field rows put together, one row per id: ``id_transacao`` and ``document``, a VARIANT object.
+
+    ``also`` are further aggregates over an id's field rows. The id itself is a
+    field only if asked for, which needs rows made ``with_seen``.
+    """
+    value = F.parse_json("value_json")
+    entry = F.when(F.col("field").isNotNull(), F.struct(F.col("field").alias("name"), value.alias("value")))
+    if with_id:
+        own = F.struct(F.lit(ID_FIELD).alias("name"), F.expr("cast(id as variant)").alias("value"))
+        entry = entry.when(F.col("id").isNotNull(), own)
+    entries = F.collect_list(entry)  # one entry for each field of a document
+    return fields.groupBy(F.col("id").alias(ID_FIELD)).agg(
+        F.to_variant_object(F.map_from_entries(entries)).alias("document"), *also
+    )
+
+
 def merge_field_rows(fields: DataFrame) -> DataFrame:
     """Latest value per (id, field); input and output are ``field_rows``-shaped."""
     return fields.groupBy("id", "field").agg(

@@ -3,41 +3,75 @@
 from __future__ import annotations
 
 import logging
-import time
+import uuid
+from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.json import field
+from ledgerlake.functions.text import OFFICIAL_CATEGORIES
 from ledgerlake.operators import revenue as rev
-from ledgerlake.operators.history import merge_rows
+from ledgerlake.operators.history import latest_values, merge_rows
 from ledgerlake.plans.history import inputs
 from ledgerlake.plans.revenue import REFRESH_TIME, SummaryConstraintError, fresh_summary
 from ledgerlake.session import fresh_run_dir, prepare, written
 from ledgerlake.sources.stores import SUMMARY_COLUMNS, read_category_summary, table_path
-from ledgerlake.streaming.store import completed
+from ledgerlake.streaming.jobs import run_concurrently
+from ledgerlake.streaming.store import claim, list_children
 
 log = logging.getLogger(__name__)
 
 FIRST_REFRESH, LAST_REFRESH = datetime(2026, 6, 1), datetime(2026, 6, 15)
-SUMMARY_SCHEMA = "categoria string, total_faturado decimal(14,2), qtd_transacoes bigint, atualizado_em timestamp_ntz"
+SCHEDULED_AT = datetime(2026, 6, 1, 0, 2)
+#: The summary's columns and the time of the refresh that wrote a row, null for rows that the table began with.
+TABLE_SCHEMA = (
+    "categoria string, total_faturado decimal(14,2), qtd_transacoes bigint, "
+    "atualizado_em timestamp_ntz, refreshed_at timestamp_ntz"
+)
 
 
 # --- a lasting table -----------------------------------------------------------
 
-def read_summary_table(spark: SparkSession, root: str) -> DataFrame:
-    """The summary table under ``root``: its latest complete version, or no rows."""
-    versions = completed(spark, root, "version=")
+def _latest_version(spark: SparkSession, root: str) -> tuple[int, DataFrame]:
+    """Number and rows of the table's latest version; 0 and no rows before the first."""
+    versions = [int(name) for name in list_children(spark, f"{root}/versions") if name.isdigit()]
     if not versions:
-        return spark.createDataFrame([], SUMMARY_SCHEMA)
-    return spark.read.schema(SUMMARY_SCHEMA).parquet(versions[max(versions)])
+        return 0, spark.createDataFrame([], TABLE_SCHEMA)
+    (name,) = spark.read.text(f"{root}/versions/{max(versions)}").first()
+    return max(versions), spark.read.schema(TABLE_SCHEMA).parquet(f"{root}/{name}")
+
+
+def read_summary_table(spark: SparkSession, root: str) -> DataFrame:
+    """The summary table under ``root``: its latest version, or no rows."""
+    return _latest_version(spark, root)[1].select(*SUMMARY_COLUMNS)
+
+
+def _write_version(rows: DataFrame, root: str, version: int) -> bool:
+    """Write a version of the table; False, with no effect, if another writer has made it first.
+
+    The rows are written before the version is claimed, so readers only ever see whole ones.
+    """
+    name = f"rows-{uuid.uuid4().hex}"
+    whole = rows.select([F.col(c).cast(t) for c, t in (x.split(" ") for x in TABLE_SCHEMA.split(", "))])
+    whole.coalesce(1).write.parquet(f"{root}/{name}")
+    return claim(rows.sparkSession, f"{root}/versions/{version}", name)
+
+
+def load_summary_table(summary: DataFrame, root: str) -> None:
+    """Start a new table under ``root`` with stored rows, which every refresh may replace."""
+    if not _write_version(summary.withColumn("refreshed_at", F.lit(None)), root, 1):
+        raise FileExistsError(f"{root} holds a summary table already")
 
 
-def write_summary_table(summary: DataFrame, root: str) -> None:
-    """Write a new version of the table; readers see it once it is complete."""
-    whole = summary.select([F.col(c).cast(t) for c, t in (x.split(" ") for x in SUMMARY_SCHEMA.split(", "))])
-    whole.coalesce(1).write.parquet(f"{root}/version={time.time_ns()}")
+def newest_rows(current: DataFrame, fresh: DataFrame, now: datetime) -> DataFrame:
+    """Upsert the fresh totals of a refresh at ``now``, except where a later refresh has been."""
+    time_ = F.lit(str(now)).cast("timestamp_ntz")
+    stamped = fresh.select("categoria", "total_faturado", "qtd_transacoes", time_.alias("atualizado_em"), time_.alias("refreshed_at"))
+    rows = current.withColumn("fresh", F.lit(0)).union(stamped.withColumn("fresh", F.lit(1)))
+    newest = F.max_by(F.struct(*stamped.columns[1:]), F.struct("refreshed_at", "fresh"))  # loaded rows have no refresh time
+    return rows.groupBy("categoria").agg(newest.alias("row")).select("categoria", "row.*")
 
 
 def refresh_summary_table(spark: SparkSession, fresh: DataFrame, root: str, now: datetime) -> bool:
@@ -46,12 +80,19 @@ def refresh_summary_table(spark: SparkSession, fresh: DataFrame, root: str, now:
     Labels and totals are checked first: if one breaks the table's constraints,
     :class:`SummaryConstraintError` is raised and the table stays as it was.
     Without fresh rows nothing is written and the result is False.
+
+    Any number of refreshes may run at once. One that finds the table changed
+    meanwhile merges its totals again into the new version, so none is lost,
+    and a row never gives way to that of an earlier refresh.
     """
     rows, broken = fresh.agg(F.count(F.lit(1)), F.count_if(rev.breaks_constraints())).first()
     if broken:
         raise SummaryConstraintError(f"{broken} fresh rows break the table constraints at {now}")
-    if rows:
-        write_summary_table(rev.merge_summary(read_summary_table(spark, root), fresh, str(now)), root)
+    while rows:
+        version, current = _latest_version(spark, root)
+        if _write_version(newest_rows(current, fresh, now), root, version + 1):
+            break
+        log.info("another refresh came first; merging the one of %s again", now)
     return bool(rows)
 
 
@@ -125,7 +166,7 @@ def summary_across_refreshes(
     """
     history, topic = inputs(spark, folder)
     root = f"{fresh_run_dir(spark, 'summary')}/table"
-    write_summary_table(read_category_summary(spark, table_path(folder, "category_summary")), root)
+    load_summary_table(read_category_summary(spark, table_path(folder, "category_summary")), root)
     changes = written(category_changes(history, topic, first, last), "category-changes")
     for day in range((last - first).days + 1):
         moment = first + timedelta(days=day)
@@ -136,6 +177,42 @@ def summary_across_refreshes(
     return read_summary_table(spark, root)
 
 
+# --- several refreshes of one table at once ------------------------------------------
+
+def concurrent_summary_refreshes(
+    spark: SparkSession, folder: str, scheduled_at: datetime = SCHEDULED_AT, backfill_at: datetime = LAST_REFRESH
+) -> DataFrame:
+    """The summary table after a scheduled refresh and both halves of a backfill have run at the same time.
+
+    The scheduled one covers the history export, the backfill the export with
+    the whole topic merged in. A refresh that breaks the table's constraints
+    is logged and changes nothing.
+    """
+    history, topic = inputs(spark, folder)
+    root = f"{fresh_run_dir(spark, 'summary')}/table"
+    load_summary_table(read_category_summary(spark, table_path(folder, "category_summary")), root)
+    merged = written(latest_values(merge_rows(history, topic), ["categoria", "valor_total"]), "merged-history")
+    main = rev.category_label(F.col("categoria")).isin(OFFICIAL_CATEGORIES)  # the first half covers these
+    refreshes = [
+        (lambda: fresh_summary(history), scheduled_at),
+        (lambda: rev.revenue_by_category(merged.filter(main), precision=38), backfill_at),
+        (lambda: rev.revenue_by_category(merged.filter(~main), precision=38), backfill_at),
+    ]
+
+    def job(totals: Callable[[], DataFrame], now: datetime) -> Callable[[], bool]:
+        def run() -> bool:
+            try:
+                return refresh_summary_table(spark, written(totals(), "fresh-summary"), root, now)
+            except SummaryConstraintError as error:
+                log.error("refresh failed: %s", error)
+                return False
+
+        return run
+
+    run_concurrently([job(*refresh) for refresh in refreshes])
+    return read_summary_table(spark, root)
+
+
 # --- many stores at once -----------------------------------------------------------
 
 def refresh_stores(docs: DataFrame, summary: DataFrame, now: str, store: str = "store_id") -> DataFrame:

@@ -87,13 +87,20 @@ def run_available(
 
 # --- history ---------------------------------------------------------------
 
+#: The history store is laid out by transaction id, so that one document is found without reading the others.
+BY_TRANSACTION = store.Buckets("id")
+
+
 def history_handler(root: str) -> Handler:
     """Merge a micro-batch's usable messages into per-(id, field) changes and
-    quarantine the unusable ones under ``quarantine/batch_id=N``."""
+    quarantine the unusable ones under ``quarantine/batch_id=N``.
+
+    Documents that the batch doesn't touch are neither read nor written.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        changes = hist.merge_field_rows(hist.field_rows(message_rows(batch)))
-        store.write_batch(changes, f"{root}/changes", batch_id)
+        changes = hist.merge_field_rows(hist.field_rows(message_rows(batch), with_seen=True))
+        store.write_batch(changes, f"{root}/changes", batch_id, BY_TRANSACTION)
         store.write_batch(rejected_messages(batch), f"{root}/quarantine", batch_id)
         _write_progress(batch, root, batch_id)
 
@@ -107,13 +114,31 @@ def history_base(history_docs: DataFrame) -> DataFrame:
 
 def compact_history(spark: SparkSession, history_docs: DataFrame, root: str) -> int | None:
     """Fold the committed history changes under ``root`` into a new snapshot."""
-    return store.compact(spark, history_base(history_docs), root, hist.merge_field_rows)
+    return store.compact(spark, history_base(history_docs), root, hist.merge_field_rows, buckets=BY_TRANSACTION)
 
 
 def read_history(spark: SparkSession, history_docs: DataFrame, root: str) -> DataFrame:
     """The stored history: ``(id_transacao, field, value_json)``."""
     view = store.merged_view(spark, history_base(history_docs), root, hist.merge_field_rows)
-    return view.select(F.col("id").alias("id_transacao"), "field", "value_json")
+    return view.filter(F.col("field").isNotNull()).select(F.col("id").alias("id_transacao"), "field", "value_json")
+
+
+def load_history(history_docs: DataFrame, root: str) -> None:
+    """Put the exported documents into the store under ``root``, before its job starts."""
+    store.load(history_base(history_docs), root, BY_TRANSACTION)
+
+
+def lookup_history(spark: SparkSession, root: str, ids: DataFrame) -> DataFrame:
+    """The stored documents of the transactions in the single column of ``ids``.
+
+    Reads only the buckets that the ids fall into. One row per document found:
+    ``id_transacao``, ``document`` (its fields but the id, as JSON) and
+    ``last_message`` (time of its latest usable message, null if it has none).
+    Call :func:`load_history` first.
+    """
+    schema = history_base(spark.createDataFrame([], "id_transacao string, document string")).schema
+    found = hist.merge_field_rows(store.lookup(spark, root, schema, ids, BY_TRANSACTION))
+    return hist.documents(found, F.max("ord.timestamp").alias("last_message")).withColumn("document", F.to_json("document"))
 
 
 # --- alerts ----------------------------------------------------------------

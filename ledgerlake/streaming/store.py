@@ -10,16 +10,23 @@ and is read once its retry is done. :func:`compact` folds the committed
 changes into a new snapshot folder with the same merge, after which readers
 skip the batches it covers.
 
+A store can be laid out in buckets by the hash of a key. A batch then writes only
+to the buckets that it touches, and :func:`lookup` reads only the folders of the
+buckets that hold the keys it is asked for.
+
 A streaming checkpoint and its change root belong together: batch ids restart
 at 0 with a new checkpoint, so a new checkpoint needs a new root.
 """
 
 from __future__ import annotations
 
+import threading
 import time
 import uuid
 from collections.abc import Callable
+from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -28,14 +35,37 @@ from pyspark.sql.types import LongType, StructField, StructType
 OWN_BATCHES: set[str] = set()
 
 
+@dataclass(frozen=True)
+class Buckets:
+    """Layout of a store by the hash of the column ``key``.
+
+    ``count`` is fixed for the life of a store. Choose it so that a bucket's
+    files are read in seconds: a lookup reads at least one bucket whole.
+    """
+
+    key: str
+    count: int = 64
+
+    def of(self, key: Column) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(self.count)).cast("int")
+
+
+def _write(rows: DataFrame, path: str, buckets: Buckets | None, mode: str = "errorifexists") -> None:
+    if buckets is None:
+        rows.write.mode(mode).parquet(path)
+        return
+    placed = rows.withColumn("bucket", buckets.of(F.col(buckets.key)))
+    placed.repartition("bucket").sortWithinPartitions("bucket", buckets.key).write.mode(mode).partitionBy("bucket").parquet(path)
+
+
 def batch_path(root: str, batch_id: int) -> str:
     """Folder of one micro-batch's changes."""
     return f"{root.rstrip('/')}/batch_id={batch_id}"
 
 
-def write_batch(changes: DataFrame, root: str, batch_id: int) -> None:
+def write_batch(changes: DataFrame, root: str, batch_id: int, buckets: Buckets | None = None) -> None:
     """Write (or, on retry, replace) one micro-batch's changes."""
-    changes.write.mode("overwrite").parquet(batch_path(root, batch_id))
+    _write(changes, batch_path(root, batch_id), buckets, mode="overwrite")
     OWN_BATCHES.add(batch_path(root, batch_id))
 
 
@@ -50,11 +80,38 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def read_changes(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
     """One completed batch folder, or all of them under ``root`` (empty if none yet)."""
     if path_exists(spark, f"{root.rstrip('/')}/_SUCCESS"):
-        return spark.read.schema(schema).parquet(root)
+        return spark.read.schema(schema).parquet(root).select(*schema.names)
     return read_changes_with_batch(spark, root, schema).select(*schema.names)
 
 
-def _list_children(spark: SparkSession, path: str) -> list[str]:
+CLAIMING = threading.Lock()  # a local file system has no exclusive create of its own
+
+
+def claim(spark: SparkSession, path: str, text: str) -> bool:
+    """Create the file ``path`` holding ``text``; False if it exists already.
+
+    Of several writers that claim one path at once, only one succeeds. That needs
+    a file system with exclusive create, as HDFS has; on a local one the
+    writers share this process.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    with CLAIMING:
+        if fs.exists(hpath):
+            return False
+        try:
+            out = fs.create(hpath, False)
+        except Py4JJavaError as error:
+            if "AlreadyExists" in str(error.java_exception):
+                return False
+            raise
+        out.write(bytearray(text.encode()))
+        out.close()
+    return True
+
+
+def list_children(spark: SparkSession, path: str) -> list[str]:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -65,14 +122,14 @@ def _list_children(spark: SparkSession, path: str) -> list[str]:
 
 def latest_batch(spark: SparkSession, root: str) -> int | None:
     """Highest batch id with a folder under ``root``, if any."""
-    ids = [int(n.split("=", 1)[1]) for n in _list_children(spark, root) if n.startswith("batch_id=")]
+    ids = [int(n.split("=", 1)[1]) for n in list_children(spark, root) if n.startswith("batch_id=")]
     return max(ids) if ids else None
 
 
 def completed(spark: SparkSession, root: str, prefix: str) -> dict[int, str]:
     """Paths of the folders ``<prefix><number>...`` under ``root`` whose write has completed, by number."""
     found = {}
-    for name in sorted(_list_children(spark, root)):
+    for name in sorted(list_children(spark, root)):
         if name.startswith(prefix) and path_exists(spark, f"{root}/{name}/_SUCCESS"):
             found[int(name.removeprefix(prefix).split("_")[0])] = f"{root}/{name}"
     return found
@@ -84,7 +141,7 @@ def latest_snapshot(spark: SparkSession, root: str) -> int | None:
 
 
 def _read_snapshot(spark: SparkSession, root: str, upto: int, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(completed(spark, f"{root}/snapshots", "upto=")[upto])
+    return spark.read.schema(schema).parquet(completed(spark, f"{root}/snapshots", "upto=")[upto]).select(*schema.names)
 
 
 def merged_view(
@@ -114,7 +171,39 @@ def read_changes_with_batch(spark: SparkSession, root: str, schema: StructType)
     paths = completed(spark, root.rstrip("/"), "batch_id=")
     if not paths:
         return spark.createDataFrame([], full)
-    return spark.read.schema(full).option("basePath", root).parquet(*paths.values())
+    return spark.read.schema(full).option("basePath", root).parquet(*paths.values()).select(*full.names)
+
+
+def load(base: DataFrame, root: str, buckets: Buckets) -> None:
+    """Write ``base``, merged rows older than every batch, as the first snapshot of a new store."""
+    if latest_snapshot(base.sparkSession, root) is None:
+        _write(base, _snapshot_path(root, -1), buckets)
+
+
+def lookup(
+    spark: SparkSession, root: str, schema: StructType, keys: DataFrame, buckets: Buckets, before: int | None = None
+) -> DataFrame:
+    """The stored rows, unmerged, whose key is in the single column of ``keys``, null included.
+
+    Only the folders of the buckets that the keys fall into are read: those of
+    the latest snapshot and of each later batch, up to the batch ``before``.
+    """
+    wanted = {f"bucket={row[0]}" for row in keys.select(buckets.of(F.col(keys.columns[0]))).distinct().collect()}
+    upto = latest_snapshot(spark, root)
+    folders = [] if upto is None else [completed(spark, f"{root}/snapshots", "upto=")[upto]]
+    for batch, path in completed(spark, f"{root}/changes", "batch_id=").items():
+        if (upto is None or batch > upto) and (before is None or batch < before):
+            folders.append(path)
+    paths = [f"{folder}/{name}" for folder in folders for name in wanted.intersection(list_children(spark, folder))]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).parquet(*paths)
+    asked = keys.toDF("_asked")
+    return rows.join(asked, F.col(buckets.key).eqNullSafe(F.col("_asked")), "left_semi")
+
+
+def _snapshot_path(root: str, upto: int) -> str:
+    return f"{root}/snapshots/upto={upto}_{time.time_ns():020d}_{uuid.uuid4().hex[:8]}"
 
 
 def compact(
@@ -123,6 +212,7 @@ def compact(
     root: str,
     merge: Callable[[DataFrame], DataFrame],
     keep: Column | None = None,
+    buckets: Buckets | None = None,
 ) -> int | None:
     """Fold every committed batch into a new snapshot folder; return its batch id.
 
@@ -144,7 +234,7 @@ def compact(
     pending = pending.filter(F.col("batch_id") <= last).drop("batch_id")
     merged = merge(start.unionByName(pending))
     merged = merged if keep is None else merged.filter(keep)
-    merged.write.parquet(f"{root}/snapshots/upto={last}_{time.time_ns():020d}_{uuid.uuid4().hex[:8]}")
+    _write(merged, _snapshot_path(root, last), buckets)
     return int(last)
 
 
