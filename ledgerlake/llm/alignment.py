@@ -122,7 +122,8 @@ class Aligner:
             if letters >= TOGETHER:
                 yield from self._align_some(held)
                 held, letters = [], 0
-        yield from self._align_some(held)
+        if held:
+            yield from self._align_some(held)
 
     def _align_some(self, texts: list[str]) -> Iterator[tuple]:
         both = [t.encode(texts) for t in self.tokens]
