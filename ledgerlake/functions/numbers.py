@@ -239,3 +239,13 @@ def with_python_texts(df: DataFrame, texts: dict[str, tuple[Column, str | None]]
         )
     temps = [f"_{p}_{n}" for n in names for p in "vsdelrxf"]
     return staged.withColumns(out).drop(*temps)
+
+
+def exact_sum(amount: Column) -> Column:
+    """The sum of DOUBLE amounts as if written in decimal digits, whatever their order; 0 without any.
+
+    Amounts that need more than 28 digits before the point are summed as they are.
+    """
+    digits = amount.try_cast("decimal(38,10)")
+    exact = F.when(F.count(digits) == F.count(amount), F.try_sum(digits).cast("double"))
+    return F.coalesce(exact, F.sum(amount), F.lit(0.0))

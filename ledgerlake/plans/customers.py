@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.numbers import exact_sum
 from ledgerlake.operators.ordered import with_previous, with_running_counts
 from ledgerlake.operators.sales import sequence_number
 from ledgerlake.plans.history import current_transactions
@@ -37,7 +38,7 @@ def customer_spend_profile(spark: SparkSession, folder: str) -> DataFrame:
 def top_customers_by_revenue(spark: SparkSession, folder: str, top: int = 10) -> DataFrame:
     """The customers with the highest revenue; ties by customer id."""
     per = _customers(spark, folder).groupBy("id_cliente").agg(
-        F.coalesce(F.sum("amount"), F.lit(0.0)).alias("revenue"),
+        exact_sum(F.col("amount")).alias("revenue"),
         F.count(F.lit(1)).alias("transactions"),
     )
     order = [F.desc("revenue"), F.asc("id_cliente")]
@@ -166,7 +167,7 @@ def rfm_segments(spark: SparkSession, folder: str, as_of: str = RFM_AS_OF) -> Da
     per = tx.groupBy("id_cliente").agg(
         F.max("event_time").alias("_last"),
         F.count(F.lit(1)).alias("frequency"),
-        F.coalesce(F.sum("amount"), F.lit(0.0)).alias("monetary"),
+        exact_sum(F.col("amount")).alias("monetary"),
     )
     seconds = F.unix_micros(F.lit(as_of).cast("timestamp")) - F.unix_micros("_last")
     per = per.withColumn("recency_days", F.floor(seconds / F.lit(86_400_000_000)).cast("int")).drop("_last")

@@ -251,28 +251,33 @@ __all__ = [
 ]
 
 
-def product_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """Units, revenue and transactions per product, from the item lists of the merged history.
+def sold_items(history_docs: DataFrame, messages: DataFrame) -> DataFrame:
+    """The items of all merged transactions: ``id``, ``sku``, ``qtd`` and ``preco``.
 
     An item needs a text ``sku``, a whole ``qtd`` and a ``preco``; other list
     elements are skipped.
     """
-    history, topic = inputs(spark, folder)
-    lists = hist.latest_values(hist.merge_rows(history, topic), ["itens"])
+    lists = hist.latest_values(hist.merge_rows(history_docs, messages), ["itens"])
     item = lists.select("id", F.explode(F.try_variant_get("itens", "$", "array<variant>")).alias("item"))
-    items = item.select(
+    return item.select(
         "id",
         as_text(field(F.col("item"), "sku")).alias("sku"),
-        as_decimal(field(F.col("item"), "qtd"), 25, 10).alias("qtd"),
+        as_decimal(field(F.col("item"), "qtd"), 38, 10).alias("qtd"),
         as_decimal(field(F.col("item"), "preco"), 25, 10).alias("preco"),
     ).filter("sku is not null and preco is not null and qtd = floor(qtd)")
-    units = F.col("qtd").cast("decimal(12,0)")
+
+
+def product_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Units, revenue and transactions per product, from the item lists of the merged history."""
+    items = sold_items(*inputs(spark, folder))
+    # Products have 38 digits, 6 of them after the point.
+    units = F.col("qtd").cast("decimal(28,0)")
     per_transaction = items.groupBy("id", "sku").agg(
         F.sum(units).alias("units"), F.sum(units * F.col("preco")).alias("revenue")
     )
     return per_transaction.groupBy("sku").agg(
-        F.sum("units").cast("bigint").alias("units"),
-        F.round(F.sum("revenue"), 2).cast("decimal(20,2)").alias("revenue"),
+        F.sum("units").try_cast("bigint").alias("units"),
+        F.round(F.sum("revenue"), 2).try_cast("decimal(20,2)").alias("revenue"),
         F.count(F.lit(1)).alias("transactions"),
     )
 

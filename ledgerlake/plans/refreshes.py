@@ -9,6 +9,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.functions.json import field
 from ledgerlake.functions.text import OFFICIAL_CATEGORIES
@@ -18,6 +19,7 @@ from ledgerlake.plans.history import inputs
 from ledgerlake.plans.revenue import REFRESH_TIME, SummaryConstraintError, fresh_summary
 from ledgerlake.session import fresh_run_dir, prepare, written
 from ledgerlake.sources.stores import SUMMARY_COLUMNS, read_category_summary, table_path
+from ledgerlake.streaming.clock import run_on_clock
 from ledgerlake.streaming.jobs import run_concurrently
 from ledgerlake.streaming.store import claim, list_children
 
@@ -25,6 +27,7 @@ log = logging.getLogger(__name__)
 
 FIRST_REFRESH, LAST_REFRESH = datetime(2026, 6, 1), datetime(2026, 6, 15)
 SCHEDULED_AT = datetime(2026, 6, 1, 0, 2)
+OUTAGE = datetime(2026, 6, 8, 3), datetime(2026, 6, 8, 9)
 #: The summary's columns and the time of the refresh that wrote a row, null for rows that the table began with.
 TABLE_SCHEMA = (
     "categoria string, total_faturado decimal(14,2), qtd_transacoes bigint, "
@@ -98,8 +101,10 @@ def refresh_summary_table(spark: SparkSession, fresh: DataFrame, root: str, now:
 
 # --- totals as of each refresh ---------------------------------------------------
 
-def category_changes(history_docs: DataFrame, messages: DataFrame, first: datetime, last: datetime) -> DataFrame:
-    """What each daily refresh adds to and takes from every category.
+def category_changes(
+    history_docs: DataFrame, messages: DataFrame, first: datetime, last: datetime, every: timedelta = timedelta(days=1)
+) -> DataFrame:
+    """What each refresh adds to and takes from every category; one is due at ``first`` and then ``every`` so often.
 
     A transaction's category and amount are reduced to one state per refresh;
     where a state differs from the one before, the old values leave their
@@ -107,11 +112,12 @@ def category_changes(history_docs: DataFrame, messages: DataFrame, first: dateti
     gives its totals, so the history is merged once for all refreshes.
     """
     category, amount = field(F.col("doc"), "categoria"), field(F.col("doc"), "valor_total")
-    start = F.lit(str(first)).cast("timestamp")
+    start, step = F.lit(str(first)).cast("timestamp"), every // timedelta(microseconds=1)
+    passed = F.floor((F.unix_micros("seen") - F.unix_micros(start)) / step) + 1
     rows = merge_rows(history_docs, messages).select(
         "id",
         "ord",
-        F.greatest(F.date_trunc("day", "seen") + F.expr("interval 1 day"), start).alias("refresh"),
+        F.greatest(F.timestamp_micros(F.unix_micros(start) + passed * step), start).alias("refresh"),
         F.when(category.isNotNull(), F.struct(rev.category_label(category).alias("label"))).alias("c"),
         F.when(
             amount.isNotNull(),
@@ -177,6 +183,66 @@ def summary_across_refreshes(
     return read_summary_table(spark, root)
 
 
+def published_totals(changes: DataFrame, last: datetime, every: timedelta) -> DataFrame:
+    """What every refresh up to ``last`` publishes, from :func:`category_changes`, also where nothing changed.
+
+    A refresh with a label or total that the summary table can't hold publishes nothing.
+    """
+    step = F.make_dt_interval(secs=F.lit(every.total_seconds()))
+    in_order = Window.partitionBy("categoria").orderBy("refresh")  # no more rows than refreshes
+    unknown = F.when(F.col("amount").isNull(), 1).otherwise(F.col("large"))
+    totals = changes.select(
+        "categoria",
+        "refresh",
+        F.when(F.sum(unknown).over(in_order) == 0, F.round(F.sum("amount").over(in_order), 2)).cast("decimal(38,2)").alias("total_faturado"),
+        F.sum("n").over(in_order).alias("qtd_transacoes"),
+        F.coalesce(F.lead("refresh").over(in_order), F.lit(str(last + every)).cast("timestamp")).alias("next"),
+    ).filter("qtd_transacoes > 0")
+    rows = totals.withColumn("refreshed_at", F.explode(F.sequence("refresh", F.col("next") - step, step)))
+    failed = rows.filter(rev.breaks_constraints()).select("refreshed_at").distinct()
+    return rows.join(failed, "refreshed_at", "left_anti").select(
+        "refreshed_at", "categoria", F.col("total_faturado").cast("decimal(14,2)"), "qtd_transacoes"
+    )
+
+
+def refresh_every_two_minutes(
+    spark: SparkSession,
+    folder: str,
+    first: datetime = FIRST_REFRESH,
+    last: datetime = LAST_REFRESH,
+    every: timedelta = timedelta(minutes=2),
+    outage: tuple[datetime, datetime] = OUTAGE,
+) -> DataFrame:
+    """The log of a fortnight of refreshes on the clock: what each published per category.
+
+    Refreshes due during the ``outage`` never ran. The history is merged once for
+    all of them. :func:`refresh_on_clock` runs the same refreshes live.
+    """
+    history, topic = inputs(spark, folder)
+    changes = written(category_changes(history, topic, first, last, every), "category-changes")
+    down, up = (F.lit(str(moment)).cast("timestamp") for moment in outage)
+    due = F.col("refreshed_at")
+    return published_totals(changes, last, every).filter((due < down) | (due >= up))
+
+
+def refresh_on_clock(
+    spark: SparkSession, read_fresh: Callable[[], DataFrame], root: str, checkpoint: str, every: str = "2 minutes"
+) -> StreamingQuery:
+    """Refresh the summary table under ``root`` at every interval, also while no sales arrive.
+
+    ``read_fresh`` gives the current totals. A refresh that breaks the table's
+    constraints is logged; the next one still runs.
+    """
+
+    def refresh(now: datetime) -> None:
+        try:
+            refresh_summary_table(spark, written(read_fresh(), "fresh-summary"), root, now)
+        except SummaryConstraintError as error:
+            log.error("refresh failed: %s", error)
+
+    return run_on_clock(spark, refresh, checkpoint, every)
+
+
 # --- several refreshes of one table at once ------------------------------------------
 
 def concurrent_summary_refreshes(

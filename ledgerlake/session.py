@@ -51,13 +51,18 @@ def state_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def fresh_run_dir(spark: SparkSession, name: str) -> str:
-    """The path of a new, unused folder under the state root for one run of a job."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{state_root(spark)}/{name}/run-{uuid.uuid4().hex[:12]}")
+def make_folder(spark: SparkSession, name: str) -> str:
+    """Create the folder ``name``, if it is not there yet, and return its path."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(name)
     path.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(path)
     return path.toString()
 
 
+def fresh_run_dir(spark: SparkSession, name: str) -> str:
+    """The path of a new, unused folder under the state root for one run of a job."""
+    return make_folder(spark, f"{state_root(spark)}/{name}/run-{uuid.uuid4().hex[:12]}")
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and continue from there.
 
