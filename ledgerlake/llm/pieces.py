@@ -16,10 +16,10 @@ from __future__ import annotations
 import os
 import re
 import sys
-from array import array
 from collections.abc import Iterable, Iterator, Sequence
 from heapq import heapify, heappop, heappush
-from math import inf, log, log1p
+from itertools import chain
+from math import inf, log1p
 from operator import add
 
 import numpy as np
@@ -32,10 +32,10 @@ from sentencepiece import SentencePieceProcessor
 from ledgerlake.llm.shingles import BASE, mix
 from ledgerlake.session import prepare
 
-REMEMBERED = 160 << 20  # bytes that remembered words take, about; the memory is emptied beyond this
+REMEMBERED = 128 << 20  # bytes that remembered words take, about; the memory is emptied beyond this
 ENTRY = 250  # bytes that a remembered word takes beside its letters and ids, about
 TOGETHER = 1 << 19  # letters whose words are merged side by side, about
-WIDE = 40  # letters of the longest words that are merged side by side
+WIDTHS = (7, 10, 14, 20, 40)  # words up to each of these many letters are merged side by side; longer ones alone
 NONE = np.iinfo(np.int32).max  # the rank of parts that do not merge
 WORD = re.compile(r"\n| +[^ \n]*|[^ \n]+")  # no piece joins letters to a following space or a line end
 PLAIN = re.compile(" [^ \n▁]+")
@@ -51,15 +51,20 @@ class _Words(dict):
     def learn(self, words: Iterable[str]) -> None:
         """Remembers words that stand after one space, by the library's own segmentation; the others follow when asked for."""
         plain = [word for word in words if word not in self and PLAIN.fullmatch(word)]
-        for word, ids in zip(plain, self.encoder.model.encode([word[1:] for word in plain], num_threads=1), strict=True):
-            if self.encoder.single.isdisjoint(ids):  # each merge leaves one part less
-                self._keep(word, (array("i", ids).tobytes(), len(word) - len(ids)))
+        found = self.encoder.model.encode([word[1:] for word in plain], num_threads=1)
+        if not plain:
+            return
+        sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
+        ids, ends = np.fromiter(chain.from_iterable(found), dtype="<i4", count=int(sizes.sum())), np.cumsum(sizes)
+        merges = np.fromiter(map(len, plain), dtype=np.int64, count=len(plain)) - sizes  # each merge leaves one part less
+        spelled = np.add.reduceat(self.encoder.single[ids], ends - sizes, dtype=np.int64) > 0
+        held, places = ids.tobytes(), (4 * ends).tolist()
+        rows = zip(plain, [0, *places], places, merges.tolist(), spelled.tolist(), strict=False)
+        self.update({word: (held[a:b], n) for word, a, b, n, odd in rows if not odd})
+        self.held += len(plain) * ENTRY + len(held)
 
     def __missing__(self, word: str) -> tuple[bytes, int]:
-        return self._keep(word, self.encoder.segment(word))
-
-    def _keep(self, word: str, found: tuple[bytes, int]) -> tuple[bytes, int]:
-        self[word] = found
+        self[word] = found = self.encoder.segment(word)
         self.held += ENTRY + len(word) + len(found[0])
         return found
 
@@ -77,7 +82,7 @@ class PieceEncoder:
         self.sizes = [len(name) for name in best_first]
         self.codes = {name: i.to_bytes(4, "little") for name, i in ids.items()}
         single = [vocabulary.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.single, self.bytes = frozenset(single), [i.to_bytes(4, "little") for i in single]
+        self.single, self.bytes = np.isin(np.arange(size), single), [i.to_bytes(4, "little") for i in single]
         self.surfaces = {i: name.encode() for name, i in ids.items()} | {i: bytes([b]) for b, i in enumerate(single)}
         self.limit, self.seed = int(dropout * (1 << 24)), seed
         self.log_merged = log1p(-dropout) if dropout < 1 else -inf
@@ -145,14 +150,17 @@ class PieceEncoder:
     def segment_many(self, words: list[str], firsts: np.ndarray, keys: np.ndarray) -> list[bytes]:
         """What :meth:`segment` gives for each word, its ``first`` and its ``key``."""
         out: list[bytes] = [b""] * len(words)
-        short = [i for i, word in enumerate(words) if len(word) <= WIDE and "\0" not in word]
-        if short:
-            letters = np.array([words[i] for i in short])
-            parts = self.letters[letters.view(np.uint32).reshape(len(short), -1)]
-            sizes = np.array([len(words[i]) for i in short])
-            parts[np.arange(parts.shape[1]) >= sizes[:, None]] = -2
+        sizes = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
+        group = np.searchsorted(WIDTHS, sizes)
+        for width in range(len(WIDTHS)):
+            some = np.flatnonzero(group == width)
+            if not len(some):
+                continue
+            letters = np.array([words[i] for i in some.tolist()], dtype=f"U{WIDTHS[width]}")
+            parts = self.letters[letters.view(np.uint32).reshape(len(some), -1)]
+            parts[np.arange(parts.shape[1]) >= sizes[some, None]] = -2
             known = (parts != -1).all(axis=1)  # others have letters that are spelled in bytes
-            own = np.array(short)[known]
+            own = some[known]
             for i, ids in zip(own.tolist(), self._merge_rows(parts[known], firsts[own], keys[own]), strict=True):
                 out[i] = ids
         return [ids or self.segment(words[i], int(firsts[i]), int(keys[i]))[0] for i, ids in enumerate(out)]
@@ -211,15 +219,14 @@ class PieceEncoder:
         found = [WORD.findall(f" {text}") if text else [] for text in texts]
         words = [word for some in found for word in some]
         self.words.learn(set(words))
-        known = [self.words[word] for word in words]
-        parts = [ids for ids, _ in known]
+        parts, merges = map(list, zip(*map(self.words.__getitem__, words), strict=True)) if words else ([], [])
         if self.limit and words:
             starts = [xxhash.xxh64_intdigest(text.encode("utf-8", "surrogatepass"), self.seed) for text in texts]
             counts = [len(some) for some in found]
             places = np.concatenate([np.arange(n, dtype=np.uint64) for n in counts]) * np.uint64(BASE)
             keys = mix(places + np.repeat(np.array(starts, dtype=np.uint64), counts))
             firsts = np.log(((keys >> np.uint64(11)) + np.uint64(1)) * 2.0**-53) / self.log_merged
-            skipping = np.flatnonzero(firsts < np.array([merges for _, merges in known]))
+            skipping = np.flatnonzero(firsts < np.array(merges))
             drawn = self.segment_many([words[i] for i in skipping], firsts[skipping].astype(np.int64), keys[skipping])
             for i, ids in zip(skipping.tolist(), drawn, strict=True):
                 parts[i] = ids
