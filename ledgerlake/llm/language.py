@@ -27,7 +27,7 @@ EMBEDDING, FILTERS = 8, 12  # per byte; per width
 ROWS_PER_LANGUAGE = 300  # labelled texts that the network is trained on, at most
 BATCH = 16  # windows scored at once
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
+WORD_CHARACTER = re.compile(r"[^\W\d_]")
 
 
 @dataclass
@@ -118,6 +118,11 @@ class ByteNetwork:
         }
 
 
+def has_letter(text: str | None) -> bool:
+    """Whether a text has a letter. Raised digits, fractions and the like are none."""
+    return any(found[0].isalpha() for found in WORD_CHARACTER.finditer(text or ""))
+
+
 def cut_windows(text: str) -> tuple[np.ndarray, np.ndarray]:
     """All windows of a text, the last one padded with spaces, and the bytes of text in each."""
     data = np.frombuffer(text.encode("utf-8", "replace"), dtype=np.uint8)
@@ -129,27 +134,33 @@ def cut_windows(text: str) -> tuple[np.ndarray, np.ndarray]:
     return windows.reshape(count, WINDOW), sizes
 
 
-def _training_windows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Up to four windows from anywhere in each text, one of them cut short."""
-    for frame in frames:
-        rows = []
-        for text, label in zip(frame["text"], frame["label"], strict=True):
-            windows, sizes = cut_windows(text)
-            rng = np.random.default_rng(len(text))
-            for i, at in enumerate(rng.permutation(len(windows))[:4]):
-                window = windows[at].copy()
-                if i == 0:
-                    window[int(rng.integers(16, WINDOW)) :] = 32
-                if sizes[at] >= 16 or len(windows) == 1:
-                    rows.append((window.tobytes(), label))
-        yield pd.DataFrame(rows, columns=["window", "label"])
+def _training_windows(most: int):
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            rows = []
+            for text, label in zip(frame["text"], frame["label"], strict=True):
+                windows, sizes = cut_windows(text)
+                rng = np.random.default_rng(len(text))
+                for i, at in enumerate(rng.permutation(len(windows))[:most]):
+                    window = windows[at].copy()
+                    if i == 0:
+                        window[int(rng.integers(16, WINDOW)) :] = 32
+                    if sizes[at] >= 16 or len(windows) == 1:
+                        rows.append((window.tobytes(), label))
+            yield pd.DataFrame(rows, columns=["window", "label"])
+
+    return run
 
 
-def train_network(labelled: DataFrame, rows: int = ROWS_PER_LANGUAGE, epochs: int = 12) -> ByteNetwork:
+def train_network(
+    labelled: DataFrame, rows: int = ROWS_PER_LANGUAGE, epochs: int = 12, windows_per_text: int = 4
+) -> ByteNetwork:
     """A network from ``labelled`` (``doc_id``, ``text``, ``label``).
 
     At most about ``rows`` texts of each language are used, chosen by a hash of
-    the id and the text. Rows without text, letters or label are left out.
+    the id and the text, and of each at most ``windows_per_text`` windows from
+    anywhere in it, one of them cut short. Rows without text, letters or label
+    are left out.
     """
     usable = labelled.where("label is not null").where(F.col("text").rlike(r"\p{L}"))
     totals = {r["label"]: r["count"] for r in usable.groupBy("label").count().collect()}
@@ -158,7 +169,7 @@ def train_network(labelled: DataFrame, rows: int = ROWS_PER_LANGUAGE, epochs: in
         return ByteNetwork.fresh([UNDETERMINED])
     shares = F.create_map(*[F.lit(x) for name in languages for x in (name, min(1.0, rows / totals[name]))])
     drawn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) < shares[F.col("label")] * (1 << 20)
-    sample = usable.where(drawn).select("text", "label").mapInPandas(_training_windows, "window binary, label string")
+    sample = usable.where(drawn).select("text", "label").mapInPandas(_training_windows(windows_per_text), "window binary, label string")
     found = sorted(map(tuple, sample.collect()))
     network = ByteNetwork.fresh(languages)
     windows = np.frombuffer(b"".join(w for w, _ in found), dtype=np.uint8).reshape(-1, WINDOW)
@@ -180,7 +191,7 @@ def _predict(network: ByteNetwork, texts: Sequence[str | None]) -> Iterator[tupl
         held.clear()
 
     lengths = np.ones(len(texts))
-    known = np.array([bool(t and LETTER.search(t)) for t in texts], dtype=bool)
+    known = np.array([has_letter(t) for t in texts], dtype=bool)
     waiting = 0
     for i in np.flatnonzero(known):
         windows, sizes = cut_windows(texts[i])

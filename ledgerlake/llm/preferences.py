@@ -53,7 +53,8 @@ def format_preferences(pairs: DataFrame, chosen: str = "chosen", rejected: str =
     and text are, null included. A null conversation counts as empty, a null
     role as ``user`` and a null text as empty. Where one conversation begins with
     the whole other one, the shorter has an empty completion; equal ones both
-    do. All other columns and repeated rows pass through.
+    do. All other columns and repeated rows pass through, but for columns named
+    like the new ones, which are replaced.
     """
     prepare(pairs.sparkSession)
     turns = "array<struct<role:string,text:string>>"

@@ -19,6 +19,8 @@ where a repeat is possible:
 An anchor in a frequent line can have any number of different suffixes. Those
 of crowded anchors are not sorted as text: each of their windows is sent as two
 64-bit hashes and meets its equals by them, so that no task holds an anchor whole.
+Crowded anchors are marked in a bitmap too; a few others that share their bits
+are treated like them, with the same result.
 """
 
 from __future__ import annotations
@@ -39,7 +41,8 @@ BLOCK = 100
 BITS = 28  # the bitmap of repeated grams has 2**BITS bits, 32 MB
 PART_BYTES = 1 << 19  # text hashed at once
 SAMPLE = 50_000  # repeated grams that the splitters are taken from, at most about
-CHUNK_ROWS = 8192  # suffix pieces sorted at once, about; anchors that occur more often are crowded
+CROWDED_BITS = 23  # the bitmap of crowded anchors, 1 MB
+CHUNK_ROWS = 2048  # suffix pieces sorted at once, about; anchors that occur more often are crowded
 WINDOW_PIECES = 1024  # pieces of crowded anchors that are cut into windows at once
 
 
@@ -169,16 +172,31 @@ def _distinct_windows(pieces: list[list], length: int, settled: list[tuple[int,
     return pd.DataFrame(columns | {"waits": waits[own] & (counts == 1)})
 
 
-def _suffixes(bitmap: bytes, splitters: np.ndarray, crowded: frozenset[int], parts: int, length: int):
+def _marked(grams: DataFrame, bits: int) -> bytes:
+    """A bitmap of 2**``bits`` bits in which the lowest bits of each gram are marked."""
+    position = F.col("gram").bitwiseAND((1 << bits) - 1) + 1
+    parts = grams.groupBy(F.bitmap_bucket_number(position).alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(position)).alias("bits")
+    )
+    bitmap = bytearray((1 << bits) // 8)
+    for part, marks in parts.toLocalIterator():
+        bitmap[(part - 1) * len(marks) : part * len(marks)] = marks
+    return bytes(bitmap)
+
+
+def _is_marked(bitmap: bytes, grams: np.ndarray) -> np.ndarray:
+    at = grams & (8 * len(bitmap) - 1)
+    return (np.frombuffer(bitmap, dtype=np.uint8)[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def _suffixes(repeated: bytes, splitters: np.ndarray, crowded: bytes, parts: int, length: int):
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bits = np.frombuffer(bitmap, dtype=np.uint8)
         for frame in frames:
             seen: dict[bytes, list] = {}
             rows, settled = [], []
             for text, key in zip(_encoded(frame["text"]), frame["text_key"], strict=True):
                 grams, firsts, lasts = anchored_runs(text, length)
-                at = grams & ((1 << BITS) - 1)
-                for i in np.flatnonzero(bits[at >> 3] >> (at & 7).astype(np.uint8) & 1):
+                for i in np.flatnonzero(_is_marked(repeated, grams)):
                     first, last = int(firsts[i]), int(lasts[i])
                     piece = text[first : last + length]
                     if (one := seen.get(piece)) is None:
@@ -189,11 +207,12 @@ def _suffixes(bitmap: bytes, splitters: np.ndarray, crowded: frozenset[int], par
                         if one[5]:
                             settled.append(tuple(one[2:5]))
                             one[5] = False
-            many = [one for one in rows if one[0] in crowded]
+            full = _is_marked(crowded, np.array([one[0] for one in rows], dtype=np.int64))
+            many = [one for one, among_many in zip(rows, full, strict=True) if among_many]
             for at in range(0, len(many), WINDOW_PIECES):
                 windows = _distinct_windows(many[at : at + WINDOW_PIECES], length, settled)
                 yield windows.assign(part=windows["gram"] % parts)
-            rows = [[*one[:2], 0, *one[2:]] for one in rows if one[0] not in crowded]
+            rows = [[*one[:2], 0, *one[2:]] for one, among_many in zip(rows, full, strict=True) if not among_many]
             # Settled runs have no piece, and go to any part.
             joined: list[list[int]] = []
             for key, first, last in sorted(set(settled)):
@@ -282,22 +301,14 @@ def remove_repeats(
     spark = prepare(docs.sparkSession)
     texts = docs.select(*keep, F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_key"))
     grams = texts.select("text").mapInPandas(_grams(length), "gram long, n long")
-    position = F.col("gram").bitwiseAND((1 << BITS) - 1) + 1
     repeated = written(grams.groupBy("gram").agg(F.sum("n").alias("n")).where("n > 1"), "repeated-grams")
     share = SAMPLE / max(SAMPLE, repeated.count())
-    crowded = frozenset(repeated.where(F.col("n") > CHUNK_ROWS).select("gram").toPandas()["gram"].tolist())
-    sample = repeated.where(F.col("n") <= CHUNK_ROWS).where(F.pmod(F.xxhash64("gram"), F.lit(1 << 20)) < share * (1 << 20)).toPandas()
+    rare, crowded = repeated.where(F.col("n") <= CHUNK_ROWS), repeated.where(F.col("n") > CHUNK_ROWS)
+    sample = rare.where(F.pmod(F.xxhash64("gram"), F.lit(1 << 20)) < share * (1 << 20)).toPandas()
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     splitters = sampled_splitters(sample["gram"].to_numpy(), sample["n"].to_numpy(), parts)
-    marked = (
-        repeated.groupBy(F.bitmap_bucket_number(position).alias("part"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(position)).alias("bits"))
-    )
-    bitmap = bytearray((1 << BITS) // 8)
-    for part, bits in marked.toLocalIterator():
-        bitmap[(part - 1) * len(bits) : part * len(bits)] = bits
     suffixes = texts.select("text", "text_key").mapInPandas(
-        _suffixes(bytes(bitmap), splitters, crowded, parts, length),
+        _suffixes(_marked(repeated, BITS), splitters, _marked(crowded, CROWDED_BITS), parts, length),
         "gram long, piece binary, window long, text_key long, first long, last long, waits boolean, part int",
     )
     repeats = (

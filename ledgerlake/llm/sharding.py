@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.session import prepare, written
+from ledgerlake.session import free_name, prepare, written
 
 SHARDS = 8
 
@@ -42,30 +42,30 @@ def shard_records(records: DataFrame, key_col: str, weights: Sequence[float], ne
     like the new ones are replaced.
     """
     prepare(records.sparkSession)
-    key = F.col(key_col)
+    key, part, offset = F.col(key_col), free_name(records, "part"), free_name(records, "offset")
     placed = written(
         records.withColumns(
             {
                 "shard": rendezvous_shard(key, weights),
                 "grown_shard": rendezvous_shard(key, [*weights, next_weight]),
                 "slot": F.monotonically_increasing_id(),
-                "shard_part": F.spark_partition_id(),
+                part: F.spark_partition_id(),
             }
         ),
         "shards",
     )
-    before = Window.partitionBy("shard").orderBy("shard_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("shard").orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        placed.groupBy("shard", "shard_part")
+        placed.groupBy("shard", part)
         .agg(F.count(F.lit(1)).alias("n"))
-        .select("shard", "shard_part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("shard_offset"))
+        .select("shard", part, F.coalesce(F.sum("n").over(before), F.lit(0)).alias(offset))
     )
-    own = Window.partitionBy("shard", "shard_part").orderBy("slot")
+    own = Window.partitionBy("shard", part).orderBy("slot")
     return (
         placed.withColumn("slot", F.row_number().over(own) - 1)
-        .join(offsets, ["shard", "shard_part"])
-        .withColumn("slot", F.col("slot") + F.col("shard_offset"))
-        .drop("shard_part", "shard_offset")
+        .join(offsets, ["shard", part])
+        .withColumn("slot", F.col("slot") + F.col(offset))
+        .drop(part, offset)
     )
 
 

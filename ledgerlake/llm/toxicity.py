@@ -33,7 +33,7 @@ LOOKALIKES = {
 EXCEPTIONS = ("clown fish", "trash can", "trash bin", "stupid question")
 PREFIX_CHARS = range(4, 11)
 LABELLED_ROWS = 4000  # documents per label that the lexicon is learned from, at most
-TERMS = 2000  # terms of a lexicon, at most
+TERMS = 2000  # terms that a lexicon is chosen from, at most
 LEAST_WEIGHT = 2.0  # log-odds that a term needs
 
 
@@ -96,7 +96,13 @@ class Lexicon:
                 spared.append((start, end))
             else:
                 words[start] = max(weight, words.get(start, 0.0))
-        total = sum(w for at, w in words.items() if not any(a <= at < b for a, b in spared))
+        spared.sort()
+        total, reach, passed = 0.0, 0, 0
+        for at, weight in sorted(words.items()):
+            while passed < len(spared) and spared[passed][0] <= at:
+                reach, passed = max(reach, spared[passed][1]), passed + 1
+            if at >= reach:
+                total += weight
         return total / (folded.count(" ") - 1) ** 0.5
 
     def score(self, text: str | None) -> float:
@@ -151,12 +157,17 @@ def choose_terms(terms: Sequence[str], held: Sequence[Sequence[int]], labels: Se
 
 
 def learn_lexicon(
-    docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS, exceptions: Sequence[str] = EXCEPTIONS
+    docs: DataFrame,
+    labels: DataFrame,
+    rows: int = LABELLED_ROWS,
+    exceptions: Sequence[str] = EXCEPTIONS,
+    candidates: int = TERMS,
 ) -> Lexicon:
     """A lexicon from ``labels`` (``doc_id``, ``label`` 0 or 1) of ``docs`` (``doc_id``, ``text``).
 
     At most about ``rows`` documents of each label are used, chosen by a hash of
     the id: three quarters give the terms, the rest the line to probabilities.
+    The terms are chosen from the ``candidates`` that set the labels apart best.
     Without any label the lexicon is empty and all scores are alike.
     """
     labelled = labels.where("label in (0, 1) and doc_id is not null").select("doc_id", F.col("label").cast("int"))
@@ -175,7 +186,7 @@ def learn_lexicon(
         .agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
         .where("bad >= 2 and bad > 4 * good")
         .orderBy(F.desc(F.col("bad") - 4 * F.col("good")), F.length("term"), "term")
-        .limit(TERMS)
+        .limit(candidates)
         .collect()
     )
     terms = [row["term"] for row in counts]

@@ -11,11 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from corpus_pipeline import without_near_duplicates
 from ledgerlake.llm import nearest, repeats
 from ledgerlake.llm.components import connected_components
 from ledgerlake.llm.fingerprints import edited_paragraphs, fingerprint, fingerprint_edits
-from ledgerlake.llm.language import identify_language, train_network
+from ledgerlake.llm.language import has_letter, identify_language, train_network
 from ledgerlake.llm.near_duplicates import near_duplicates
 from ledgerlake.llm.nearest import nearest_neighbours
 from ledgerlake.llm.packing import pack_documents
@@ -250,3 +251,39 @@ def test_preferences_share_the_prompt_and_mask_the_rest(spark):
     assert one.prompt == "<|user|>\nHi<|end|>\n" and two.chosen == "" == three.prompt
     (span,) = one.chosen_mask
     assert one.chosen[span.start : span.start + span.length] == "Hello<|end|>\n"
+
+
+def test_letters_are_told_from_raised_digits():
+    assert has_letter("20² ß") and has_letter("١ ب")
+    assert not any(map(has_letter, (None, "", "20² = 400", "½ Ⅷ _ ① १२")))
+
+
+def test_many_exceptions_are_passed_in_one_sweep():
+    lexicon = Lexicon({" clown ": 3.0})
+    text = "a clown fish " * 40_000
+    assert lexicon.strength(text) == 0 < lexicon.strength(text + "clown")
+
+
+@needs_tokenizers
+def test_stages_keep_columns_of_any_name_and_accept_empty_tables(spark, docs, tmp_path):
+    labels = spark.createDataFrame([(i, 1, int(i == 2)) for i in range(60)], "doc_id long, quality int, toxic int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    names = ["row_key", "text_key", "runs", "kept", "score", "lang_pred", "toxicity", "n_bytes", "other_column_1"]
+    rows = docs.select(
+        "doc_id", "text", F.lit("en").alias("lang"), F.lit("s").alias("source"), F.length("text").cast("long").alias("n_chars"),
+        *[F.concat(F.lit(name), F.col("doc_id").cast("string")).alias(name) for name in names],
+    )
+    for table in (rows, rows.limit(0)):
+        left = table
+        for name, stage in corpus_pipeline.STAGES[:-1]:
+            left = stage(spark, left, str(tmp_path))
+            assert left.columns == rows.columns, name
+        found = left.where("doc_id is not null").collect()
+        assert bool(found) == (table is rows) and all(r[name] == f"{name}{r.doc_id}" for r in found for name in names)
+        assert corpus_pipeline.STAGES[-1][1](spark, left, str(tmp_path)).count() >= len(found)
+
+
+def test_shards_keep_columns_of_any_name(spark):
+    rows = spark.createDataFrame([(i, i, i) for i in range(9)], "key long, part long, offset long")
+    got = shard_records(rows, "key", [1.0, 1.0]).collect()
+    assert len(got) == 9 and all(r.part == r.offset == r.key for r in got)
