@@ -1,12 +1,14 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the documents that the one before it kept, and all but the
-last return the columns of ``documents``.
+last return the columns of ``documents``. Further columns pass through, whatever
+their names.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import wraps
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -20,20 +22,36 @@ from ledgerlake.llm.toxicity import score_toxicity, toxicity_lexicon
 from ledgerlake.session import written
 
 TOXIC = 0.3  # documents from this score on are rejected
+COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
+def _with_others_aside(stage: Stage) -> Stage:
+    """Gives columns other than those of ``documents`` plain names for the length of a stage."""
+
+    @wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+        names = [c if c in COLUMNS else f"other_column_{i}" for i, c in enumerate(docs.columns)]
+        return stage(spark, docs.toDF(*names), folder).select(names).toDF(*docs.columns)
+
+    return run
+
+
+@_with_others_aside
 def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose toxicity is below the limit, by a lexicon learned from the labels in ``folder``."""
     scored = score_toxicity(docs, toxicity_lexicon(docs, folder), score_col="toxicity")
     return scored.where(F.col("toxicity") < TOXIC).drop("toxicity")
 
 
+@_with_others_aside
 def with_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose text is in some language; those without letters go. Missing languages are filled in."""
     found = identify_language(docs, document_network(docs)).where(F.col("lang_pred") != UNDETERMINED)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
+@_with_others_aside
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-duplicates: that of the smallest id, or any if none has an id."""
     keyed = written(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
@@ -43,6 +61,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -
     return keyed.join(kept, "row_key", "left_semi").select(docs.columns)
 
 
+@_with_others_aside
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, without the passages that occur more than once. Characters cut in half go too."""
 
@@ -60,7 +79,7 @@ def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return piece_checksums(docs)
 
 
-STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
+STAGES: list[tuple[str, Stage]] = [
     ("toxicity", without_toxic),
     ("language", with_language),
     ("near_duplicates", without_near_duplicates),

@@ -70,45 +70,23 @@ def exact_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return vc.groupBy("categoria").agg(*aggs)
 
 
-SMALL_GROUP = 100
+#: How far below a quantile its estimate is asked for. The sketch answers with the
+#: next higher rank, which in small groups can lie more than 1% of the rows above.
+RANK_MARGIN = 0.009
 
 
 def approx_amount_quantiles(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:
     """Sketched median, p90 and p99 per category, rank within 1% of q * n.
 
-    Groups of at least 100 rows use ``percentile_approx``, which keeps a
-    bounded summary per group and merges the map tasks' summaries; its rank
-    error (n / accuracy) is far inside the bound. In smaller groups one rank
-    step already exceeds 1% of n, so their value is read exactly at the rank
-    nearest to q * n from per-value counts (fewer than 100 rows each).
+    ``percentile_approx`` keeps a bounded summary per group and merges the map
+    tasks' summaries; its own rank error is n / ``accuracy``.
     """
-    amounts = _amounts(spark, folder)
-    sizes = amounts.groupBy("categoria").agg(F.count(F.lit(1)).alias("n"))
-    # One row per category: adaptive execution broadcasts it after measuring it.
-    tagged = (
-        amounts.alias("a")
-        .join(sizes.alias("s"), F.col("a.categoria").eqNullSafe(F.col("s.categoria")))
-        .select(F.col("a.categoria").alias("categoria"), "amount", "n")
-    )
-    qs = F.array(*[F.lit(q) for q in QUANTILES])
-
-    big = tagged.filter(F.col("n") >= SMALL_GROUP).groupBy("categoria").agg(
-        F.first("n").alias("n"),
-        F.percentile_approx("amount", list(QUANTILES), accuracy).alias("v"),
-    )
-
-    vc = _value_counts(tagged.filter(F.col("n") < SMALL_GROUP).select("categoria", "amount"), ["categoria"])
-    picks = []
-    for q in QUANTILES:
-        rank = F.least(F.greatest(F.round(F.lit(q) * F.col("n")), F.lit(1)), F.col("n"))
-        picks.append(F.min(F.when(F.col("cum") >= rank, F.col("amount"))))
-    small = vc.groupBy("categoria").agg(F.first("n").alias("n"), F.array(*picks).alias("v"))
-
-    return (
-        big.unionByName(small)
-        .select("categoria", "n", F.explode(F.arrays_zip(qs.alias("q"), F.col("v").alias("value"))).alias("z"))
-        .select("categoria", F.col("z.q").alias("q"), "n", F.col("z.value").alias("value"))
+    asked = [q - RANK_MARGIN for q in QUANTILES]
+    sketched = _amounts(spark, folder).groupBy("categoria").agg(
+        F.count(F.lit(1)).alias("n"), F.percentile_approx("amount", asked, accuracy).alias("value")
     )
+    quantiles = F.arrays_zip(F.array(*map(F.lit, QUANTILES)).alias("q"), "value")
+    return sketched.select("categoria", "n", F.inline(quantiles)).select("categoria", "q", "n", "value")
 
 
 def alert_threshold_for_target_share(

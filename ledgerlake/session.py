@@ -63,6 +63,14 @@ def fresh_run_dir(spark: SparkSession, name: str) -> str:
     return make_folder(spark, f"{state_root(spark)}/{name}/run-{uuid.uuid4().hex[:12]}")
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores after it until no column of ``df`` is called that."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and continue from there.
 
