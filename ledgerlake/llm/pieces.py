@@ -32,7 +32,7 @@ from sentencepiece import SentencePieceProcessor
 from ledgerlake.llm.shingles import BASE, mix
 from ledgerlake.session import prepare
 
-REMEMBERED = 128 << 20  # bytes that remembered words take, about; the memory is emptied beyond this
+REMEMBERED = 64 << 20  # bytes that remembered words take, about; the memory is emptied beyond this
 ENTRY = 250  # bytes that a remembered word takes beside its letters and ids, about
 TOGETHER = 1 << 19  # letters whose words are merged side by side, about
 WIDTHS = (7, 10, 14, 20, 40)  # words up to each of these many letters are merged side by side; longer ones alone
@@ -63,6 +63,10 @@ class _Words(dict):
         self.update({word: (held[a:b], n) for word, a, b, n, odd in rows if not odd})
         self.held += len(plain) * ENTRY + len(held)
 
+    def forget(self) -> None:
+        self.clear()
+        self.held = 0
+
     def __missing__(self, word: str) -> tuple[bytes, int]:
         self[word] = found = self.encoder.segment(word)
         self.held += ENTRY + len(word) + len(found[0])
@@ -87,7 +91,8 @@ class PieceEncoder:
         self.limit, self.seed = int(dropout * (1 << 24)), seed
         self.log_merged = log1p(-dropout) if dropout < 1 else -inf
         self.words = _Words(self)
-        self._index_merges(ids, best_first)
+        if self.limit:
+            self._index_merges(ids, best_first)
 
     def segment(self, word: str, first: int = sys.maxsize, key: int = 0) -> tuple[bytes, int]:
         """The ids of one word, as little-endian 32-bit integers, and the number of candidate merges.
@@ -214,8 +219,7 @@ class PieceEncoder:
 
     def _encode_some(self, texts: list[str]) -> Iterator[np.ndarray]:
         if self.words.held > REMEMBERED:
-            self.words.clear()
-            self.words.held = 0
+            self.words.forget()
         found = [WORD.findall(f" {text}") if text else [] for text in texts]
         words = [word for some in found for word in some]
         self.words.learn(set(words))
@@ -265,10 +269,12 @@ def encode_pieces(
     prepare(docs.sparkSession)
 
     @F.pandas_udf("array<int>")
-    def encoded(texts: pd.Series) -> pd.Series:
+    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         own = _encoder(model, dropout, seed)
-        ids = own.encode_all([t for t in texts if t is not None])
-        return pd.Series([None if t is None else next(ids) for t in texts], dtype=object)
+        for texts in batches:
+            ids = own.encode_all([t for t in texts if t is not None])
+            yield pd.Series([None if t is None else next(ids) for t in texts], dtype=object)
+        own.words.forget()  # the worker lives on, and other steps need its memory
 
     # A step that decodes the ids would otherwise encode the texts once more.
     return docs.withColumn(ids_col, encoded.asNondeterministic()(F.col(text_col)))
