@@ -227,7 +227,9 @@ def sales_handler(root: str, after: Callable[[SparkSession, DataFrame, int], Non
     def handle(batch: DataFrame, batch_id: int) -> None:
         store.write_batch(_sales_changes(batch), f"{root}/changes", batch_id)
         if after is not None:
-            after(batch.sparkSession, _sales_changes(batch), batch_id)
+            spark = batch.sparkSession
+            sales = store.read_changes(spark, store.batch_path(f"{root}/changes", batch_id), _sales_changes_schema(spark))
+            after(spark, sales, batch_id)
 
     return handle
 
