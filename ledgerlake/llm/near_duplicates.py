@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.components import connected_components
 from ledgerlake.llm.shingles import hash_family, minima, mix, powers, shingle_sets
-from ledgerlake.session import prepare, written
+from ledgerlake.session import free_arrow_memory, prepare, written
 
 BANDS, ROWS, SEED = 70, 6, 11
 COMPARED = 256  # minima compared before the full sets
@@ -63,6 +63,7 @@ def _signatures(width: int):
                     "bands": pd.Series(bands, dtype=object),
                 }
             )
+        free_arrow_memory()
 
     return run
 
@@ -72,6 +73,7 @@ def _sets(width: int):
         for frame in frames:
             sets = [s.tobytes() for s in shingle_sets(frame["text"], width)]
             yield pd.DataFrame({"class": frame["class"], "cluster": frame["cluster"], "shingles": sets})
+        free_arrow_memory()
 
     return run
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.word_tokens import WordTokens
-from ledgerlake.session import prepare
+from ledgerlake.session import free_arrow_memory, prepare
 
 SEQUENCE_TOKENS = 4096
 BLOCK_TOKENS = 512 * SEQUENCE_TOKENS
@@ -79,6 +79,7 @@ def _packer(tokenizer: str, end_id: int, most: int, block: int):
         if ids:
             yield place(ids, tokens, first)
         words.clear()  # the worker lives on, and other steps need its memory
+        free_arrow_memory()
 
     return run
 

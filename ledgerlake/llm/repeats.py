@@ -29,11 +29,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.shingles import BASE, BYTE_CODES, INVERSE, mix, powers
-from ledgerlake.session import prepare, written
+from ledgerlake.session import free_arrow_memory, prepare, written
 
 LENGTH = 200
 GRAM = 32
@@ -189,14 +190,14 @@ def _is_marked(bitmap: bytes, grams: np.ndarray) -> np.ndarray:
     return (np.frombuffer(bitmap, dtype=np.uint8)[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def _suffixes(repeated: bytes, splitters: np.ndarray, crowded: bytes, parts: int, length: int):
+def _suffixes(repeated: Broadcast[bytes], splitters: np.ndarray, crowded: bytes, parts: int, length: int):
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             seen: dict[bytes, list] = {}
             rows, settled = [], []
             for text, key in zip(_encoded(frame["text"]), frame["text_key"], strict=True):
                 grams, firsts, lasts = anchored_runs(text, length)
-                for i in np.flatnonzero(_is_marked(repeated, grams)):
+                for i in np.flatnonzero(_is_marked(repeated.value, grams)):
                     first, last = int(firsts[i]), int(lasts[i])
                     piece = text[first : last + length]
                     if (one := seen.get(piece)) is None:
@@ -227,6 +228,7 @@ def _suffixes(repeated: bytes, splitters: np.ndarray, crowded: bytes, parts: int
             part = np.searchsorted(splitters, grams)
             part[free] = out["text_key"].to_numpy(dtype=np.int64)[free] % parts
             yield out.assign(part=part)
+        free_arrow_memory()
 
     return run
 
@@ -262,6 +264,7 @@ def _sorted_repeats(length: int):
                 held = [rows[last]]
         if held:
             yield settle(pd.concat(held))
+        free_arrow_memory()
 
     return run
 
@@ -308,7 +311,7 @@ def remove_repeats(
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     splitters = sampled_splitters(sample["gram"].to_numpy(), sample["n"].to_numpy(), parts)
     suffixes = texts.select("text", "text_key").mapInPandas(
-        _suffixes(_marked(repeated, BITS), splitters, _marked(crowded, CROWDED_BITS), parts, length),
+        _suffixes(spark.sparkContext.broadcast(_marked(repeated, BITS)), splitters, _marked(crowded, CROWDED_BITS), parts, length),
         "gram long, piece binary, window long, text_key long, first long, last long, waits boolean, part int",
     )
     repeats = (
