@@ -6,6 +6,7 @@ import logging
 import tempfile
 import uuid
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
@@ -63,6 +64,14 @@ def fresh_run_dir(spark: SparkSession, name: str) -> str:
     return make_folder(spark, f"{state_root(spark)}/{name}/run-{uuid.uuid4().hex[:12]}")
 
 
+def free_arrow_memory() -> None:
+    """Give memory that Arrow holds for later batches back to the system.
+
+    For the end of a task with large batches: its Python worker lives on beside those of other steps.
+    """
+    pa.default_memory_pool().release_unused()
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores after it until no column of ``df`` is called that."""
     taken = {column.lower() for column in df.columns}
