@@ -30,11 +30,11 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from ledgerlake.llm.shingles import BASE, mix
-from ledgerlake.session import prepare
+from ledgerlake.session import free_arrow_memory, prepare
 
-REMEMBERED = 64 << 20  # bytes that remembered words take, about; the memory is emptied beyond this
+REMEMBERED = 32 << 20  # bytes that remembered words take, about; the memory is emptied beyond this
 ENTRY = 250  # bytes that a remembered word takes beside its letters and ids, about
-TOGETHER = 1 << 19  # letters whose words are merged side by side, about
+TOGETHER = 1 << 18  # letters whose words are merged side by side, about
 WIDTHS = (7, 10, 14, 20, 40)  # words up to each of these many letters are merged side by side; longer ones alone
 NONE = np.iinfo(np.int32).max  # the rank of parts that do not merge
 WORD = re.compile(r"\n| +[^ \n]*|[^ \n]+")  # no piece joins letters to a following space or a line end
@@ -275,6 +275,7 @@ def encode_pieces(
             ids = own.encode_all([t for t in texts if t is not None])
             yield pd.Series([None if t is None else next(ids) for t in texts], dtype=object)
         own.words.forget()  # the worker lives on, and other steps need its memory
+        free_arrow_memory()
 
     # A step that decodes the ids would otherwise encode the texts once more.
     return docs.withColumn(ids_col, encoded.asNondeterministic()(F.col(text_col)))
@@ -285,9 +286,11 @@ def decode_pieces(docs: DataFrame, model: str, ids_col: str = "ids", text_col: s
     prepare(docs.sparkSession)
 
     @F.pandas_udf("string")
-    def decoded(rows: pd.Series) -> pd.Series:
+    def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         own = _encoder(model)
-        return pd.Series([None if ids is None else own.decode(ids.tolist()) for ids in rows], dtype=object)
+        for rows in batches:
+            yield pd.Series([None if ids is None else own.decode(ids.tolist()) for ids in rows], dtype=object)
+        free_arrow_memory()
 
     return docs.withColumn(text_col, decoded(F.col(ids_col)))
 
