@@ -33,3 +33,7 @@ def test_history_fields_are_shuffled_side_by_side(spark):
     stored = jobs.read_history(spark, exported, fresh_run_dir(spark, "read-test"))
     exchanges = re.findall(r"\bExchange hashpartitioning\(([^)]*)\)", _plan(stored))
     assert len(exchanges) == 1 and "field" not in exchanges[0]
+
+
+def test_segments_are_trained_on_features_made_once(spark):
+    assert not models.customer_segments_kmeans(spark, data_dir("sf0.001")).inputFiles()
