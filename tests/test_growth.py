@@ -37,3 +37,14 @@ def test_history_fields_are_shuffled_side_by_side(spark):
 
 def test_segments_are_trained_on_features_made_once(spark):
     assert not models.customer_segments_kmeans(spark, data_dir("sf0.001")).inputFiles()
+
+
+def test_only_dense_sales_are_counted_in_every_window(spark):
+    start = datetime(2026, 6, 1, 12, 8)
+    rows = [(1, start + timedelta(minutes=2 * n), 1.5) for n in range(5)]  # across two blocks of ten minutes
+    rows += [(2, start + timedelta(minutes=3 * n), 1.0) for n in range(40)]  # never five in ten minutes
+    sales = spark.createDataFrame(rows, "id_cliente long, event_time timestamp, amount double")
+    found = streams.velocity_windows(sales)
+    got = [(r.id_cliente, r.window_start, r.sales, r.amount_sum) for r in found.collect()]
+    assert sorted(got) == [(1, start - timedelta(minutes=1), 5, 7.5), (1, start, 5, 7.5)]
+    assert "LeftSemi" in _plan(found)
