@@ -20,6 +20,15 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_landed_files_stay_small(spark, monkeypatch):
+    monkeypatch.setattr(topic, "MESSAGES_PER_FILE", 50)
+    path, files = streams._landed_topic(spark, data_dir("sf0.001"), fresh_run_dir(spark, "landing-test"))
+    landed = topic.read_topic(spark, path)
+    sizes = [row["count"] for row in landed.groupBy(F.input_file_name()).count().collect()]
+    assert files > 1 and len(sizes) == files * streams.RESTART_BATCHES
+    assert max(sizes) <= 100  # ranges are cut by a sample, so they vary a little
+
+
 def test_history_batch_shuffles_whole_messages_once(spark):
     messages = topic.read_topic(spark, f"{data_dir('sf0.001')}/sales_topic.parquet")
     changes = hist.merge_field_rows(hist.field_rows(jobs.BY_TRANSACTION.place(message_rows(messages)), with_seen=True))
