@@ -44,6 +44,11 @@ def test_history_fields_are_shuffled_side_by_side(spark):
     assert len(exchanges) == 1 and "field" not in exchanges[0]
 
 
+def test_export_shuffles_whole_documents(spark):
+    plan = _plan(documents.export_documents(*history.inputs(spark, data_dir("sf0.001"))))
+    assert not re.search(r"hashpartitioning\([^)]*field#", plan)
+
+
 def test_segments_are_trained_on_features_made_once(spark):
     assert not models.customer_segments_kmeans(spark, data_dir("sf0.001")).inputFiles()
 
