@@ -13,7 +13,7 @@ from ledgerlake.operators.messages import message_rows
 from ledgerlake.plans import documents, history, models, streams
 from ledgerlake.session import fresh_run_dir
 from ledgerlake.sources import topic
-from ledgerlake.streaming import jobs
+from ledgerlake.streaming import expiry, jobs
 
 
 def _plan(df) -> str:
@@ -62,3 +62,23 @@ def test_only_dense_sales_are_counted_in_every_window(spark):
     got = [(r.id_cliente, r.window_start, r.sales, r.amount_sum) for r in found.collect()]
     assert sorted(got) == [(1, start - timedelta(minutes=1), 5, 7.5), (1, start, 5, 7.5)]
     assert "LeftSemi" in _plan(found)
+
+
+def test_alert_lives_are_followed_without_python(spark):
+    def texts(amount):
+        return "7", amount, "Moda"
+
+    day, start = timedelta(days=1), datetime(2026, 6, 2, 9)
+    stored = [("a", start + day / 2, *texts("600"), None, 0, None), ("b", start, *texts("700"), None, 0, None)]
+    times = [("a", start), ("a", start + day / 4), ("a", start + day), ("b", start), ("c", start), ("c", start + day - timedelta(microseconds=1))]
+    writes = [(key, moment, 0, i, *texts(str(i))) for i, (key, moment) in enumerate(times)]
+    fields = "alert_key string, written_at timestamp, partition int, offset long, id_cliente string, valor_total string, categoria string"
+    lives = expiry.alert_lives(spark.createDataFrame(stored, expiry.OPEN), spark.createDataFrame(writes, fields))
+    got = {(r.alert_key, r.expires_at, r.valor_total, r.raised_at, r.renewals, r.followed) for r in lives.collect()}
+    assert got == {
+        ("a", start + 2 * day, "2", None, 3, False),
+        ("b", start, "700", None, 0, True),
+        ("b", start + day, "3", start, 0, False),
+        ("c", start + 2 * day - timedelta(microseconds=1), "5", start, 1, False),
+    }
+    assert "Python" not in _plan(lives)
