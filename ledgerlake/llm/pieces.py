@@ -16,11 +16,11 @@ from __future__ import annotations
 import os
 import re
 import sys
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from heapq import heapify, heappop, heappush
 from itertools import chain
 from math import inf, log1p
-from operator import add
+from operator import add, itemgetter
 
 import numpy as np
 import pandas as pd
@@ -38,7 +38,7 @@ TOGETHER = 1 << 18  # letters whose words are merged side by side, about
 WIDTHS = (7, 10, 14, 20, 40)  # words up to each of these many letters are merged side by side; longer ones alone
 NONE = np.iinfo(np.int32).max  # the rank of parts that do not merge
 WORD = re.compile(r"\n| +[^ \n]*|[^ \n]+")  # no piece joins letters to a following space or a line end
-PLAIN = re.compile(" [^ \n▁]+")
+PLAIN = re.compile("^ [^ \n▁]+$", re.MULTILINE)  # words that stand after one space, among lines
 
 
 class _Words(dict):
@@ -48,12 +48,12 @@ class _Words(dict):
         super().__init__()
         self.encoder, self.held = encoder, 0
 
-    def learn(self, words: Iterable[str]) -> None:
+    def learn(self, words: set[str]) -> None:
         """Remembers words that stand after one space, by the library's own segmentation; the others follow when asked for."""
-        plain = [word for word in words if word not in self and PLAIN.fullmatch(word)]
-        found = self.encoder.model.encode([word[1:] for word in plain], num_threads=1)
+        plain = PLAIN.findall("\n".join(words.difference(self)))
         if not plain:
             return
+        found = self.encoder.model.encode("".join(plain)[1:].split(" "), num_threads=1)
         sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
         ids, ends = np.fromiter(chain.from_iterable(found), dtype="<i4", count=int(sizes.sum())), np.cumsum(sizes)
         merges = np.fromiter(map(len, plain), dtype=np.int64, count=len(plain)) - sizes  # each merge leaves one part less
@@ -221,16 +221,18 @@ class PieceEncoder:
         if self.words.held > REMEMBERED:
             self.words.forget()
         found = [WORD.findall(f" {text}") if text else [] for text in texts]
-        words = [word for some in found for word in some]
+        words = list(chain.from_iterable(found))
         self.words.learn(set(words))
-        parts, merges = map(list, zip(*map(self.words.__getitem__, words), strict=True)) if words else ([], [])
+        known = list(map(self.words.__getitem__, words))
+        parts = list(map(itemgetter(0), known))
         if self.limit and words:
             starts = [xxhash.xxh64_intdigest(text.encode("utf-8", "surrogatepass"), self.seed) for text in texts]
             counts = [len(some) for some in found]
             places = np.concatenate([np.arange(n, dtype=np.uint64) for n in counts]) * np.uint64(BASE)
             keys = mix(places + np.repeat(np.array(starts, dtype=np.uint64), counts))
             firsts = np.log(((keys >> np.uint64(11)) + np.uint64(1)) * 2.0**-53) / self.log_merged
-            skipping = np.flatnonzero(firsts < np.array(merges))
+            merges = np.fromiter(map(itemgetter(1), known), dtype=np.int64, count=len(known))
+            skipping = np.flatnonzero(firsts < merges)
             drawn = self.segment_many([words[i] for i in skipping], firsts[skipping].astype(np.int64), keys[skipping])
             for i, ids in zip(skipping.tolist(), drawn, strict=True):
                 parts[i] = ids
