@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import wraps
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,13 +63,8 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -
 @_with_others_aside
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, without the passages that occur more than once. Characters cut in half go too."""
-
-    @F.pandas_udf("string")
-    def decoded(kept: pd.Series) -> pd.Series:
-        return pd.Series([bytes(b).decode("utf-8", "ignore") for b in kept], dtype=object)
-
     others = tuple(c for c in docs.columns if c not in ("text", "n_chars"))
-    rest = remove_repeats(docs, keep=others).withColumn("text", decoded("kept"))
+    rest = remove_repeats(docs, keep=others, as_text=True).withColumnRenamed("kept", "text")
     return rest.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

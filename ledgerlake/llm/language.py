@@ -222,7 +222,9 @@ def identify_language(docs: DataFrame, network: ByteNetwork, text_col: str = "te
     def predicted(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(list(_predict(network, texts.tolist())), columns=["lang", "score"])
 
-    found = docs.drop("lang_pred", "score").withColumn("_language", predicted(F.col(text_col)))
+    # Else a filter on the language would predict it a second time, in a Python worker of its own.
+    once = predicted.asNondeterministic()
+    found = docs.drop("lang_pred", "score").withColumn("_language", once(F.col(text_col)))
     return found.select("*", F.col("_language.lang").alias("lang_pred"), F.col("_language.score")).drop("_language")
 
 

@@ -269,7 +269,7 @@ def _sorted_repeats(length: int):
     return run
 
 
-def _kept(length: int):
+def _kept(length: int, as_text: bool):
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             rows = []
@@ -281,7 +281,8 @@ def _kept(length: int):
                     else:
                         spans.append([first, last + length])
                 edges = [0, *(x for span in spans for x in span), len(text)]
-                rows.append((b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)), len(text), spans))
+                left = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
+                rows.append((left.decode("utf-8", "ignore") if as_text else left, len(text), spans))
             out = pd.DataFrame(rows, columns=["kept", "n_bytes", "removed"])
             yield pd.concat([frame.drop(columns=["text", "runs"]).reset_index(drop=True), out], axis=1)
 
@@ -289,7 +290,7 @@ def _kept(length: int):
 
 
 def remove_repeats(
-    docs: DataFrame, text_col: str = "text", keep: tuple[str, ...] = ("doc_id",), length: int = LENGTH
+    docs: DataFrame, text_col: str = "text", keep: tuple[str, ...] = ("doc_id",), length: int = LENGTH, as_text: bool = False
 ) -> DataFrame:
     """Every document without the bytes covered by a repeated string of ``length`` bytes.
 
@@ -299,7 +300,8 @@ def remove_repeats(
     joined), ``n_bytes`` (of the whole text) and ``removed`` (the spans taken
     out, as pairs of byte offsets). Null texts count as empty, texts shorter
     than ``length`` stay whole, and repeated rows are copies of each other.
-    ``length`` is at least 100.
+    ``length`` is at least 100. With ``as_text``, ``kept`` is a string, without
+    the characters that were cut in half.
     """
     spark = prepare(docs.sparkSession)
     texts = docs.select(*keep, F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_key"))
@@ -325,7 +327,7 @@ def remove_repeats(
     return (
         texts.join(repeats, "text_key", "left")
         .select(*keep, "text", "runs")
-        .mapInPandas(_kept(length), f"{schema}, kept binary, n_bytes long, removed array<array<long>>")
+        .mapInPandas(_kept(length, as_text), f"{schema}, kept {'string' if as_text else 'binary'}, n_bytes long, removed array<array<long>>")
     )
 
 

@@ -283,6 +283,16 @@ def test_stages_keep_columns_of_any_name_and_accept_empty_tables(spark, docs, tm
         assert corpus_pipeline.STAGES[-1][1](spark, left, str(tmp_path)).count() >= len(found)
 
 
+def test_stages_run_one_python_step_in_a_task(spark, docs, tmp_path):
+    rows = docs.select("doc_id", "text", F.lit("en").alias("lang"), F.lit("s").alias("source"), F.length("text").cast("long").alias("n_chars"))
+
+    def evaluated(stage):
+        return stage(spark, rows, str(tmp_path))._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython")
+
+    assert evaluated(corpus_pipeline.with_language) == 1
+    assert evaluated(corpus_pipeline.without_repeats) == 0  # its texts are put together where they are cut
+
+
 def test_shards_keep_columns_of_any_name(spark):
     rows = spark.createDataFrame([(i, i, i) for i in range(9)], "key long, part long, offset long")
     got = shard_records(rows, "key", [1.0, 1.0]).collect()
