@@ -82,3 +82,10 @@ def test_alert_lives_are_followed_without_python(spark):
         ("c", start + 2 * day - timedelta(microseconds=1), "5", start, 1, False),
     }
     assert "Python" not in _plan(lives)
+
+
+def test_history_fields_are_sorted_by_id_first(spark):
+    messages = topic.read_topic(spark, f"{data_dir('sf0.001')}/sales_topic.parquet")
+    placed = jobs.BY_TRANSACTION.place(message_rows(messages), spread=F.col("ord"))
+    sorts = re.findall(r"\bSort \[(\w+)#", _plan(hist.merge_field_rows(hist.field_rows(placed, with_seen=True))))
+    assert sorts and set(sorts) == {"id"}
