@@ -89,3 +89,17 @@ def test_history_fields_are_sorted_by_id_first(spark):
     placed = jobs.BY_TRANSACTION.place(message_rows(messages), spread=F.col("ord"))
     sorts = re.findall(r"\bSort \[(\w+)#", _plan(hist.merge_field_rows(hist.field_rows(placed, with_seen=True))))
     assert sorts and set(sorts) == {"id"}
+
+
+def test_history_is_merged_in_many_shares(spark):
+    path, run, plans = f"{data_dir('sf0.001')}/sales_topic.parquet", fresh_run_dir(spark, "shares-test"), []
+    merge = jobs.history_handler(f"{run}/store")
+
+    def handle(batch, batch_id):
+        merge(batch, batch_id)
+        plans.append(_plan(batch.repartition("offset")))
+
+    jobs.run_available(topic.read_topic_stream(spark, path), handle, f"{run}/checkpoint")
+    exported, _ = history.inputs(spark, data_dir("sf0.001"))
+    plans.append(_plan(jobs.read_history(spark, exported, f"{run}/store")))
+    assert [re.findall(r"hashpartitioning\(\w+#\d+L?, (\d+)\)", plan) for plan in plans] == [[str(jobs.SHARES)]] * 2
